@@ -18,3 +18,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle the package's functions by value inside UDFs, so executors need
+    not have the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_ship_by_value()

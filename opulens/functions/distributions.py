@@ -15,6 +15,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -130,17 +131,17 @@ def _series_map(fn, *cols: pd.Series) -> pd.Series:
     return pd.Series([fn(*r) for r in rows], dtype="float64")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _f_sf_udf(stat: pd.Series, df1: pd.Series, df2: pd.Series) -> pd.Series:
     return _series_map(f_sf, stat, df1, df2)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t_two_sided_udf(stat: pd.Series, df: pd.Series) -> pd.Series:
     return _series_map(t_two_sided, stat, df)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chi2_sf_udf(stat: pd.Series, df: pd.Series) -> pd.Series:
     return _series_map(chi2_sf, stat, df)
 

@@ -104,5 +104,32 @@ def with_prefix(
     return out.drop(*helper)
 
 
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles with linear interpolation at ``q * (n - 1)`` per group,
+    from value counts and their ordered prefix, so no group's values are held
+    by one task.  ``quantiles`` maps output names to fractions."""
+    vc = value_counts(df, keys, F.col(value).cast("double"))
+    ranked = with_prefix(vc, keys, "v", ["m"])
+    n = F.col("m_total").cast("double")
+    aggs = []
+    for name, q in quantiles.items():
+        pos = F.lit(float(q)) * (n - 1.0)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        start, stop = F.col("m_before"), F.col("m_before") + F.col("m")
+        aggs += [
+            F.max(F.when((start <= lo) & (lo < stop), F.col("v"))).alias(f"__lo_{name}"),
+            F.max(F.when((start <= hi) & (hi < stop), F.col("v"))).alias(f"__hi_{name}"),
+            F.max(pos - lo).alias(f"__f_{name}"),
+        ]
+    out = ranked.groupBy(*keys).agg(*aggs)
+    return out.select(
+        *keys,
+        *[
+            (F.col(f"__lo_{nm}") + F.col(f"__f_{nm}") * (F.col(f"__hi_{nm}") - F.col(f"__lo_{nm}"))).alias(nm)
+            for nm in quantiles
+        ],
+    )
+
+
 def and_all(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds, F.lit(True))

@@ -20,7 +20,7 @@ from opulens.operators import inequality as ineq
 from opulens.operators import summary
 from opulens.operators.cleaning import clean_profiles, complete_cases as keep_complete
 from opulens.operators.features import MILLIONS_PER_BILLION, add_features, rescale
-from opulens.plans.sql import PROFILE_STRING_COLUMNS, gini_sql, top_share_sql, with_explorer, with_features
+from opulens.plans.sql import PROFILE_STRING_COLUMNS, gini_sql, round_even_sql, top_share_sql, with_explorer, with_features
 from opulens.sources.storage import materialize, write_job_table
 from opulens.sources.tables import read_country_ref, read_profiles
 
@@ -292,8 +292,8 @@ def selfmade_share_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 GENDER_BREAKDOWN_SQL = with_features(
-    """SELECT gender, CAST(count(*) AS BIGINT) AS n, quantile_cont("finalWorth", 0.5) AS median_worth,
-  round_even(100.0 * avg("selfMade"), 1) AS self_made_pct
+    f"""SELECT gender, CAST(count(*) AS BIGINT) AS n, quantile_cont("finalWorth", 0.5) AS median_worth,
+  {round_even_sql('100.0 * avg("selfMade")', 1)} AS self_made_pct
 FROM features WHERE gender IS NOT NULL GROUP BY gender"""
 )
 
@@ -404,7 +404,7 @@ PROFILE_RAW_TYPES = [
 
 MISSING_VALUE_PROFILE_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, CAST(count(*) - count("{c}") AS BIGINT) AS null_count,
-  round_even(100.0 * (count(*) - count("{c}")) / count(*), 2) AS null_pct, '{t}' AS data_type,
+  {round_even_sql(f'100.0 * (count(*) - count("{c}")) / count(*)', 2)} AS null_pct, '{t}' AS data_type,
   CAST(count(DISTINCT "{c}") AS BIGINT) AS distinct_count FROM profiles"""
     for c, t in PROFILE_RAW_TYPES
 ) + "\n) WHERE null_pct > 0"

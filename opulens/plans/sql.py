@@ -129,3 +129,9 @@ def top_share_sql(source: str, value: str, keys: list[str], pct: float = 1.0) ->
           greatest(1, CAST(floor({pct / 100.0} * count(*) OVER ({part})) AS BIGINT)) AS kk
         FROM {source} WHERE {value} IS NOT NULL {''.join(f' AND {x} IS NOT NULL' for x in keys)})
   {grp})"""
+
+
+def round_even_sql(expr: str, digits: int) -> str:
+    """Half-to-even rounding of a double's shortest decimal form, as Spark's
+    ``bround`` does."""
+    return f"CAST(round_even(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 17)), {digits}) AS DOUBLE)"
