@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["profiles", "country_ref", "score_requests", "prediction_log"]
@@ -26,25 +27,21 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if not isinstance(v, (list, tuple, dict)) and not hasattr(v, "__len__"):
-        try:
-            if pd.isna(v):
-                return None
-        except (TypeError, ValueError):
-            pass
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
-        try:
-            return v.item()
-        except (AttributeError, ValueError):
-            pass
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if isinstance(v, np.generic):
+        return v.item()
     return v
 
 
