@@ -119,9 +119,9 @@ FROM explorer"""
 )
 
 
-def explorer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People count, median worth (billions), self-made %, Gini and top-1% share."""
-    table = materialize(explorer_table(spark, data_dir).select("finalWorth", "selfMade"))
+def kpis_of(table: DataFrame) -> DataFrame:
+    """Headline figures of an explorer table (any worth unit)."""
+    table = materialize(table.select("finalWorth", "selfMade"))
     base = table.agg(
         F.count(F.lit(1)).alias("n_people"),
         F.percentile("finalWorth", 0.5).alias("median_worth_b"),
@@ -137,6 +137,11 @@ def explorer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explorer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People count, median worth (billions), self-made %, Gini and top-1% share."""
+    return kpis_of(explorer_table(spark, data_dir))
+
+
 GINI_COEFFICIENT_SQL = with_features(f"SELECT CAST(n AS BIGINT) AS n, gini FROM {gini_sql('features', '\"finalWorth\"', [])}")
 
 
@@ -268,16 +273,21 @@ GROUP BY e.country, r.iso3"""
 )
 
 
-def country_totals_iso3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map table: per country in the continent lookup, n and total worth (billions)
-    with its ISO-3 code; other and null countries are dropped."""
-    totals = summary.worth_summary(explorer_table(spark, data_dir), ["country"], stats=("n", "total_worth"))
-    ref = read_country_ref(spark, data_dir).where(F.col("continent").isNotNull()).select("country", "iso3")
+def iso3_totals_of(table: DataFrame, country_ref: DataFrame) -> DataFrame:
+    """Per country in the continent lookup: n and total worth with ISO-3 code."""
+    totals = summary.worth_summary(table, ["country"], stats=("n", "total_worth"))
+    ref = country_ref.where(F.col("continent").isNotNull()).select("country", "iso3")
     # The lookup has one row per country of the world: a fixed small table.
     joined = totals.join(F.broadcast(ref), "country", "inner")
     return joined.select("country", "iso3", F.col("n").cast("long").alias("n"), F.col("total_worth").alias("total_worth_b"))
 
 
+def country_totals_iso3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map table: per country in the continent lookup, n and total worth (billions)
+    with its ISO-3 code; other and null countries are dropped."""
+    return iso3_totals_of(explorer_table(spark, data_dir), read_country_ref(spark, data_dir))
+
+
 SELFMADE_SHARE_BY_AGE_GROUP_SQL = with_features(
     """SELECT age_group, CAST(count(*) AS BIGINT) AS n, 100.0 * avg("selfMade") AS self_made_pct,
   quantile_cont("finalWorth", 0.5) AS median_worth
@@ -588,3 +598,33 @@ def approx_median_worth_by_category(spark: SparkSession, data_dir: str) -> DataF
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["PROFILE_STRING_COLUMNS"]
+
+
+RICHEST_PEOPLE_SQL = with_explorer(
+    f"""SELECT CAST(row_number() OVER (ORDER BY "finalWorth" DESC, "personName", person_id, edition) AS INTEGER) AS position,
+  "personName" AS name, printf('$%.1fB', {round_even_sql('"finalWorth"', 1)}) AS net_worth, category, country,
+  CASE WHEN "selfMade" = 1 THEN 'Yes' ELSE 'No' END AS self_made, age, "finalWorth" AS worth_b
+FROM explorer ORDER BY "finalWorth" DESC, "personName", person_id, edition LIMIT 10"""
+)
+
+
+def richest_of(table: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` richest rows formatted for display: worth as '$x.xB', the flag
+    as Yes/No; ties broken by name and key."""
+    order = [F.col("finalWorth").desc(), F.col("personName").asc(), F.col("person_id").asc(), F.col("edition").asc()]
+    top = summary.with_position(table, order, k)
+    return top.select(
+        "position",
+        F.col("personName").alias("name"),
+        F.format_string("$%.1fB", F.bround("finalWorth", 1)).alias("net_worth"),
+        "category",
+        "country",
+        F.when(F.col("selfMade") == 1, "Yes").otherwise("No").alias("self_made"),
+        "age",
+        F.col("finalWorth").alias("worth_b"),
+    )
+
+
+def richest_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten richest rows of the explorer table (billions), for display."""
+    return richest_of(explorer_table(spark, data_dir), 10)
