@@ -237,8 +237,9 @@ def segment_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIRST_REQUEST_SQL = """
 first_request AS (
-  SELECT request_id, arg_min(age, received_at) AS age, arg_min("finalWorth", received_at) AS worth
-  FROM score_requests GROUP BY request_id
+  SELECT request_id, age, "finalWorth" AS worth
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM score_requests)
+  WHERE rn = 1
 ),
 points AS (
   SELECT l.model_version, l.cluster, r.age, ln(1 + 1000 * r.worth) AS log_worth, CAST(l.pred_self_made AS DOUBLE) AS self_made
