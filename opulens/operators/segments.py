@@ -110,7 +110,7 @@ def fit_segments(
     starts: int = 10,
     seed: int = 42,
     max_iter: int = 300,
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> Segmenter:
     """Fit the scaler and k-means (best of ``starts`` seeded starts) on the rows
     of ``df`` with all inputs present; renumber segments by ascending mean
@@ -120,7 +120,7 @@ def fit_segments(
     probe = Segmenter(inputs, scaler, None, list(range(k)), 0.0)
     data = probe.scaled(rows).select(FEATURES, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        best = _best_of_starts(data, k, starts, seed, max_iter, parallelism)
+        best = _best_of_starts(data, k, starts, seed, max_iter, parallelism or starts)
         means = (
             best.transform(data).groupBy("__raw").agg(F.avg(order_by).alias("m")).collect()
         )
