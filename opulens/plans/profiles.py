@@ -21,8 +21,8 @@ from opulens.operators import summary
 from opulens.operators.cleaning import clean_profiles, complete_cases as keep_complete
 from opulens.operators.features import MILLIONS_PER_BILLION, add_features, rescale
 from opulens.plans.sql import PROFILE_STRING_COLUMNS, gini_sql, round_even_sql, top_share_sql, with_explorer, with_features
-from opulens.sources.storage import materialize, write_job_table
-from opulens.sources.tables import read_country_ref, read_profiles
+from opulens.sources.storage import derived_table, materialize, write_job_table
+from opulens.sources.tables import read_country_ref, read_profiles, table_path
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +33,13 @@ log = logging.getLogger(__name__)
 
 
 def cleaned_profiles(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
-    """The cleaned list (lazy), worth in millions."""
-    return clean_profiles(read_profiles(spark, data_dir, check=check))
+    """The cleaned list, worth in millions.
+
+    Cleaning runs once per version of the delivered list: the result is written
+    under the output root, keyed by a fingerprint of the input files, and later
+    jobs read that table."""
+    raw = read_profiles(spark, data_dir, check=check)
+    return derived_table(spark, "cleaned_profiles", [table_path(data_dir, "profiles")], lambda: clean_profiles(raw))
 
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,3 +82,53 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Any change to an input gives a new digest, so tables derived from the
+    inputs can be reused exactly as long as the inputs stay as they were."""
+    import hashlib
+
+    entries = []
+    for path in paths:
+        p, fs = _hadoop_fs(spark, path)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
+
+
+def _complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    p, fs = _hadoop_fs(spark, os.path.join(folder, "*", "_SUCCESS"))
+    found = fs.globStatus(p) or []
+    return sorted(st.getPath().getParent().toString() for st in found)
+
+
+def derived_table(spark: SparkSession, name: str, inputs: list[str], build) -> DataFrame:
+    """The table ``build()`` derives from ``inputs``, written once per input
+    fingerprint under the output root and read back by every later caller.
+
+    Jobs that summarise the same cleaned list then read one written table
+    instead of each repeating the cleaning shuffles.  A version counts only once
+    its write committed; an interrupted write is ignored and a new one made."""
+    folder = os.path.join(output_root(spark), "derived", name, fingerprint(spark, inputs))
+    done = _complete_versions(spark, folder)
+    if not done:
+        run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:10]
+        build().write.mode("errorifexists").parquet(os.path.join(folder, run))
+        done = _complete_versions(spark, folder)
+    return spark.read.parquet(done[0])
