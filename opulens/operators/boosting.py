@@ -5,27 +5,32 @@ MLlib's own validation stop ends at the first round that does not improve.
 Here the full ensemble is fitted once, its validation loss is read for every
 round with ``evaluateEachIteration`` (one pass over the validation rows), and
 training stops after ``patience`` rounds without a lower loss, keeping the best
-round.  MLlib builds round m with seed + m and no other randomness, so a fit
-with fewer rounds reproduces exactly that prefix of a longer one.  That lets
-training grow geometrically: fit a first budget of rounds, and only when the
-patience window has not closed inside it fit twice as many, up to the limit;
-then refit at the best round.  The kept model is the same as with one long fit.
+round.  MLlib builds round m with seed + m and no other randomness, so the
+first n trees of a longer fit are exactly the model an n-round fit would give.
+Training therefore grows geometrically (a first budget of rounds, twice as many
+only when the patience window has not closed inside it) and the kept model is
+the longer fit cut to its best round: the saved ensemble's tree table filtered
+to the first n trees, and loaded back.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+import os
 from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opulens.sources.storage import new_output_path
+
 log = logging.getLogger(__name__)
 
 CODES = ["category_enc", "country_enc", "gender_enc", "continent_enc"]
@@ -111,6 +116,30 @@ def _with_weight(df: DataFrame, label: str, positive_weight: float) -> DataFrame
     return df.withColumn(WEIGHT_COL, F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0)))
 
 
+def first_trees(model, n: int):
+    """The ensemble made of the first ``n`` trees of a fitted GBT model.
+
+    The model is saved, its per-tree tables are filtered to tree ids below
+    ``n`` and written as a new model folder with ``numTrees = n``, which is
+    then loaded."""
+    spark = SparkSession.getActiveSession()
+    src = new_output_path(spark, "boosting_full")
+    dst = new_output_path(spark, "boosting_cut")
+    model.write().save(src)
+    meta = json.loads(spark.read.text(os.path.join(src, "metadata")).first()[0])
+    meta["numTrees"] = n
+    if "paramMap" in meta and "maxIter" in meta["paramMap"]:
+        meta["paramMap"]["maxIter"] = n
+    spark.createDataFrame([(json.dumps(meta),)], "json string").coalesce(1).write.text(os.path.join(dst, "metadata"))
+    data = spark.read.parquet(os.path.join(src, "data"))
+    data.where(F.col("treeID") < n).write.parquet(os.path.join(dst, "data"))
+    trees = spark.read.parquet(os.path.join(src, "treesMetadata"))
+    tid = "treeID" if "treeID" in trees.columns else trees.columns[0]
+    trees.where(F.col(tid) < n).write.parquet(os.path.join(dst, "treesMetadata"))
+    loader = GBTClassificationModel if isinstance(model, GBTClassificationModel) else GBTRegressionModel
+    return loader.load(dst)
+
+
 def stable_layout(df: DataFrame) -> DataFrame:
     """Place rows by a hash of their content and sort them inside partitions.
 
@@ -157,7 +186,7 @@ def fit_boosted(
             budget = min(settings.max_iter, 2 * budget)
         if rounds < budget:
             log.info("%s: keeping %d of %d rounds", kind, rounds, budget)
-            model = _pipeline(kind, features, label, settings.with_rounds(rounds), weighted).fit(rows)
+            model = PipelineModel(stages=[model.stages[0], first_trees(model.stages[-1], rounds)])
     finally:
         rows.unpersist()
     return model, rounds
