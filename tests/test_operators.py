@@ -226,3 +226,54 @@ def test_histogram_counts_sum(spark):
     same = spark.createDataFrame([(7.0,), (7.0,)], "x double")
     h = dist.histogram(same, {"x": F.col("x")}, 60).orderBy("bin").collect()
     assert math.isclose(h[0].bin_lo, 6.5) and math.isclose(h[-1].bin_hi, 7.5) and sum(r.n for r in h) == 2
+
+
+def test_request_rules(spark):
+    from opulens.operators.validation import validate_requests
+
+    # Made-up requests for the test: one valid, then one broken field each.
+    rows = [
+        (5.2, 52.0, "Technology", "United States", "M"),
+        (None, 52.0, "Technology", "United States", "M"),
+        (-1.0, 52.0, "Technology", "United States", "M"),
+        (0.0, 52.0, "Technology", "United States", "M"),
+        (5.2, 52.0, "Technology", "United States", "X"),
+        (5.2, 52.0, "  ", "United States", "M"),
+        (5.2, 200.0, "Technology", "United States", "M"),
+        (5.2, 52.0, "Astrology", "Wakanda", "M"),
+        (5.2, 52.0, "Technology", " United States ", " M"),
+    ]
+    df = spark.createDataFrame(rows, "finalWorth double, age double, category string, country string, gender string")
+    out = validate_requests(df).collect()
+    assert [r.errors for r in out] == [[], ["finalWorth"], ["finalWorth"], ["finalWorth"], ["gender"], ["category"], ["age"], [], ["gender"]]
+    assert out[8].country == "United States" and out[0].accepted and not out[1].accepted
+
+
+def test_required_columns_and_csv_round_trip(spark, tmp_path):
+    from opulens.operators.cleaning import clean_profiles
+    from opulens.sources.tables import read_profiles_csv, require_columns
+
+    df = spark.createDataFrame(
+        [("P0", "1000", "Tech", "US", "40", "M", "1", "x"), ("P1", "NA", "Tech", "US", "", "F", "0", "y")],
+        "personName string, finalWorth string, category string, country string, age string, gender string, selfMade string, extra string",
+    )
+    with pytest.raises(ValueError, match="missing required columns \\['selfMade'\\]"):
+        require_columns(df.drop("selfMade"))
+    require_columns(df)
+    path = str(tmp_path / "list.csv")
+    df.coalesce(1).write.option("header", True).csv(path)
+    back = read_profiles_csv(spark, path)
+    assert back.count() == 2 and back.where("finalWorth IS NULL").count() == 1
+    assert clean_profiles(back).count() == 1
+    with pytest.raises(FileNotFoundError):
+        read_profiles_csv(spark, str(tmp_path / "absent.csv"))
+
+
+def test_bundle_names_missing_artifacts(spark, tmp_path):
+    from opulens.sources.bundle import load_bundle
+
+    (tmp_path / "b" / "classifier").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError) as err:
+        load_bundle(spark, str(tmp_path / "b"))
+    for name in ("regressor", "segments", "encoder", "metrics", "manifest"):
+        assert name in str(err.value)
