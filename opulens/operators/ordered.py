@@ -18,8 +18,6 @@ map-side and bounds the work by the number of distinct values.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,7 +127,3 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[
             for nm in quantiles
         ],
     )
-
-
-def and_all(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds, F.lit(True))

@@ -229,4 +229,8 @@ def shap_table(df: DataFrame, trees: list[Tree], features: list[str], keys: list
                     out["base_value"].append(base)
             yield pd.DataFrame(out)
 
-    return df.select(*keys, *features).mapInPandas(explain, schema)
+    rows = df.select(*keys, *features)
+    # Explaining a row costs far more than moving it: use every core.
+    if rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        rows = rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows.mapInPandas(explain, schema)
