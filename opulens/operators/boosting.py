@@ -116,13 +116,12 @@ def _with_weight(df: DataFrame, label: str, positive_weight: float) -> DataFrame
     return df.withColumn(WEIGHT_COL, F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0)))
 
 
-def first_trees(model, n: int):
+def first_trees(spark: SparkSession, model, n: int):
     """The ensemble made of the first ``n`` trees of a fitted GBT model.
 
     The model is saved, its per-tree tables are filtered to tree ids below
     ``n`` and written as a new model folder with ``numTrees = n``, which is
     then loaded."""
-    spark = SparkSession.getActiveSession()
     src = new_output_path(spark, "boosting_full")
     dst = new_output_path(spark, "boosting_cut")
     model.write().save(src)
@@ -186,7 +185,7 @@ def fit_boosted(
             budget = min(settings.max_iter, 2 * budget)
         if rounds < budget:
             log.info("%s: keeping %d of %d rounds", kind, rounds, budget)
-            model = PipelineModel(stages=[model.stages[0], first_trees(model.stages[-1], rounds)])
+            model = PipelineModel(stages=[model.stages[0], first_trees(rows.sparkSession, model.stages[-1], rounds)])
     finally:
         rows.unpersist()
     return model, rounds

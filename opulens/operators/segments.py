@@ -76,11 +76,11 @@ class Segmenter:
             out = out.withColumn(distance, F.sqrt(sq))
         return out.drop("__raw", FEATURES)
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, spark: SparkSession | None = None) -> None:
         self.scaler.write().save(os.path.join(path, "scaler"))
         self.kmeans.write().save(os.path.join(path, "kmeans"))
         meta = {"inputs": self.inputs, "order": self.order, "cost": self.cost}
-        spark = SparkSession.getActiveSession()
+        spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         spark.createDataFrame([(json.dumps(meta),)], "json string").write.text(os.path.join(path, "segments"))
 
     @classmethod

@@ -122,7 +122,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame
     ascending mean log worth; scaler and centroids are saved."""
     points = _segment_points(spark, data_dir)
     seg = fit_segments(points, SEGMENT_INPUTS, k, starts=10, seed=42, max_iter=300)
-    seg.save(new_output_path(spark, "kmeans_segments"))
+    seg.save(new_output_path(spark, "kmeans_segments"), spark)
     return seg.assign(points).select(*KEY, "cluster", "distance")
 
 

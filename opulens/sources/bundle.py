@@ -58,7 +58,7 @@ def save_bundle(spark: SparkSession, path: str, *, classifier: PipelineModel, re
                 manifest: dict) -> str:
     classifier.write().save(os.path.join(path, "classifier"))
     regressor.write().save(os.path.join(path, "regressor"))
-    segments.save(os.path.join(path, "segments"))
+    segments.save(os.path.join(path, "segments"), spark)
     encoder.write().save(os.path.join(path, "encoder"))
     split.write.mode("errorifexists").parquet(os.path.join(path, "split"))
     metrics.write.mode("errorifexists").parquet(os.path.join(path, "metrics"))

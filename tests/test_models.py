@@ -155,7 +155,7 @@ def test_cut_ensemble_equals_shorter_fit(spark, planted):
     feats = ["x0", "x1", "x2", "x3"]
     long, _ = fit_boosted("regressor", planted, feats, "t", BoostSettings(max_iter=12, max_depth=3))
     short, _ = fit_boosted("regressor", planted, feats, "t", BoostSettings(max_iter=5, max_depth=3))
-    cut = PipelineModel(stages=[long.stages[0], first_trees(long.stages[-1], 5)])
+    cut = PipelineModel(stages=[long.stages[0], first_trees(spark, long.stages[-1], 5)])
     a = [r.prediction for r in predict_value(cut, planted).select("prediction").collect()]
     b = [r.prediction for r in predict_value(short, planted).select("prediction").collect()]
     assert np.allclose(a, b, rtol=0, atol=1e-12)
