@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from opulens.sources.storage import materialize
 
 DEFAULT_BUCKETS = 64
+MAX_BUCKETS = 8192
+ROWS_PER_BUCKET = 1_000_000
 ALL_KEY = "__all"
 
 
@@ -44,7 +46,7 @@ def with_prefix(
     cols: list[str],
     *,
     tiebreak: list[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     checkpoint: bool = True,
 ) -> DataFrame:
     """Add ``<c>_before`` and ``<c>_total`` for each column ``c`` of ``cols``.
@@ -53,7 +55,9 @@ def with_prefix(
     before the row by ``order`` (then ``tiebreak``); ``<c>_total`` is the group
     total.  Without ``tiebreak``, rows should be distinct in (keys, order).
     Rows with a null key or order value are left out.  The input is read
-    several times, so by default it is checkpointed first.
+    several times, so by default it is checkpointed first.  Without
+    ``buckets``, the largest group decides how many: enough for about
+    ROWS_PER_BUCKET rows per window task.
     """
     tiebreak = tiebreak or []
     work = df.where(F.col(order).isNotNull())
@@ -66,6 +70,9 @@ def with_prefix(
         keys_ = list(keys)
     if checkpoint:
         work = materialize(work)
+    if buckets is None:
+        largest = work.groupBy(*keys_).count().agg(F.max("count")).first()[0] or 0
+        buckets = min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-largest // ROWS_PER_BUCKET)))
 
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = work.groupBy(*keys_).agg(
