@@ -25,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opulens.operators.ordered import exact_quantiles
 from opulens.operators.scaling import PopulationScaler, PopulationScalerModel
 
 FEATURES = "__seg_features"
@@ -162,3 +163,24 @@ def principal_components(df: DataFrame, cols: list[str], k: int = 2) -> tuple[Da
         expr: Column = sum(((F.col(c) - F.lit(float(means[i]))) * F.lit(v[i]) for i, c in enumerate(cols)), F.lit(0.0))
         out = out.withColumn(f"pc{j + 1}", expr)
     return out, comps, ratios
+
+
+def segment_profiles(df: DataFrame, keys: list[str], cluster: str, features: dict[str, str], digits: int = 3) -> DataFrame:
+    """Mean and exact median of each unscaled feature per segment (and group),
+    as long rows (keys, cluster, feature, mean, median), rounded half-to-even.
+
+    Features are stacked into (feature, value) rows so one aggregation serves
+    them all; medians come from the ordered prefix, so a large segment is not
+    gathered into one task."""
+    long = df.select(
+        *keys,
+        cluster,
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("feature"), F.col(col).cast("double").alias("v")) for name, col in features.items()])
+        ).alias("__f"),
+    ).select(*keys, cluster, "__f.feature", "__f.v")
+    group = [*keys, cluster, "feature"]
+    means = long.groupBy(*group).agg(F.avg("v").alias("mean"))
+    medians = exact_quantiles(long, group, "v", {"median": 0.5})
+    out = means.join(medians, on=group, how="left")
+    return out.select(*group, F.bround("mean", digits).alias("mean"), F.bround("median", digits).alias("median"))

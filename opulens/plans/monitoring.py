@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from opulens.functions.derive import SEGMENT_NAMES, probability_band, probability_pct, segment_name
 from opulens.operators import metrics
 from opulens.operators.cluster_quality import davies_bouldin, silhouette, standardize_within
-from opulens.operators.ordered import exact_quantiles
+from opulens.operators.segments import segment_profiles
 from opulens.plans.sql import round_even_sql
 from opulens.sources.storage import materialize, write_job_table
 from opulens.sources.tables import read_prediction_log, read_score_requests
@@ -290,22 +290,8 @@ FROM long GROUP BY ALL"""
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and exact median of each served segment's unscaled inputs."""
     points = materialize(served_points(spark, data_dir))
-    long = points.select(
-        VERSION,
-        "cluster",
-        F.explode(
-            F.array(
-                F.struct(F.lit("age").alias("feature"), F.col("age").alias("v")),
-                F.struct(F.lit("log_worth").alias("feature"), F.col("log_worth").alias("v")),
-                F.struct(F.lit("selfMade").alias("feature"), F.col("self_made").alias("v")),
-            )
-        ).alias("__f"),
-    ).select(VERSION, "cluster", "__f.feature", "__f.v")
-    keys = [VERSION, "cluster", "feature"]
-    means = long.groupBy(*keys).agg(F.avg("v").alias("mean"))
-    medians = exact_quantiles(long, keys, "v", {"median": 0.5})
-    out = means.join(medians, on=keys, how="left")
-    return out.select(*keys, F.bround("mean", 3).alias("mean"), F.bround("median", 3).alias("median"))
+    features = {"age": "age", "log_worth": "log_worth", "selfMade": "self_made"}
+    return segment_profiles(points, [VERSION], "cluster", features, digits=3)
 
 
 def _scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
