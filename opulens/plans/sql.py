@@ -1,4 +1,4 @@
-"""Reference SQL over the raw tables, used to test the Spark jobs.
+"""SQL restatements over the raw tables, used to test the Spark jobs.
 
 These are DuckDB statements over views named like the tables (``profiles``,
 ``country_ref``, ``score_requests``, ``prediction_log``).  They restate what

@@ -1,4 +1,4 @@
-"""Model contracts: splits and folds, k-means segments, boosted trees, TreeSHAP."""
+"""Model properties: splits and folds, k-means segments, boosted trees, TreeSHAP."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def planted(spark):
     return spark.createDataFrame(pdf).cache()
 
 
-def test_classifier_contracts(spark, planted, tmp_path):
+def test_classifier_properties(spark, planted, tmp_path):
     feats = ["x0", "x1", "x2", "x3"]
     train, val = planted.where("part = 'train'"), planted.where("part = 'val'")
     model, rounds = fit_boosted("classifier", train, feats, "y", BoostSettings(max_iter=30, max_depth=3), val=val)
