@@ -21,6 +21,7 @@ from opulens.operators.scaling import PopulationScaler
 
 
 def test_parse_decimal(spark):
+    # Made-up worth text for the test, deliberately malformed in several ways.
     vals = ["2300", " 2300.0 ", "2.3000e+03", " 2300\t", "2,300", "$1.2B", "unknown", "NaN", "", "-", None, "+5", ".5"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     got = [r[0] for r in df.select(parse_decimal("s")).collect()]
@@ -28,6 +29,7 @@ def test_parse_decimal(spark):
 
 
 def test_flags_and_strip(spark):
+    # Made-up flag and padded text values for the test.
     df = spark.createDataFrame([("TRUE",), ("False",), ("1",), ("0",), (None,), (" true ",), ("yes",)], "s string")
     assert [r[0] for r in df.select(parse_flag("s")).collect()] == [1, 0, 1, 0, 1, 1, 1]
     df = spark.createDataFrame([("\ta ",), ("　b c ",), (None,)], "s string")
@@ -35,6 +37,7 @@ def test_flags_and_strip(spark):
 
 
 def test_strip_then_dedupe(spark):
+    # Two made-up rows that differ only by edge white space.
     df = spark.createDataFrame(
         [("a", "1000", "Tech\t", "US", "50", "M", "TRUE"), ("a", "1000", "Tech ", "US", "50", "M", "TRUE")],
         "personName string, finalWorth string, category string, country string, age string, gender string, selfMade string",
@@ -253,6 +256,7 @@ def test_required_columns_and_csv_round_trip(spark, tmp_path):
     from opulens.operators.cleaning import clean_profiles
     from opulens.sources.tables import read_profiles_csv, require_columns
 
+    # Made-up list rows for the test; the second has unparseable worth and age.
     df = spark.createDataFrame(
         [("P0", "1000", "Tech", "US", "40", "M", "1", "x"), ("P1", "NA", "Tech", "US", "", "F", "0", "y")],
         "personName string, finalWorth string, category string, country string, age string, gender string, selfMade string, extra string",
