@@ -199,7 +199,8 @@ def shap_table(df: DataFrame, trees: list[Tree], features: list[str], keys: list
     """One row per input row and feature: ``feature``, ``shap_value``,
     ``base_value``.  The trees are broadcast; rows are explained per partition."""
     spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(trees)
+    # Plain arrays travel to the executors; the trees are rebuilt inside the task.
+    shared = spark.sparkContext.broadcast([vars(t) for t in trees])
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType(
         key_fields
@@ -212,7 +213,7 @@ def shap_table(df: DataFrame, trees: list[Tree], features: list[str], keys: list
     n = len(features)
 
     def explain(batches):
-        ts = shared.value
+        ts = [Tree(**t) for t in shared.value]
         for pdf in batches:
             if pdf.empty:
                 continue
