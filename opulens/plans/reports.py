@@ -9,6 +9,7 @@ where it was written.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +31,16 @@ from opulens.sources.tables import read_country_ref, read_profiles
 
 
 def _write_sections(spark: SparkSession, root: str, sections: dict[str, DataFrame]) -> DataFrame:
-    index = []
-    for name, df in sections.items():
+    """Write the sections concurrently (they are independent jobs over the same
+    written table) and return the index in section order."""
+
+    def write(item):
+        name, df = item
         path = os.path.join(root, name)
-        written = write_table(df, path)
-        index.append((name, written.count(), path))
+        return name, write_table(df, path).count(), path
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        index = list(pool.map(write, sections.items()))
     return spark.createDataFrame(index, "section string, n_rows long, path string")
 
 
