@@ -25,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opulens.operators.boosting import stable_layout
 from opulens.operators.ordered import exact_quantiles
 from opulens.operators.scaling import PopulationScaler, PopulationScalerModel
 
@@ -119,7 +120,10 @@ def fit_segments(
     rows = df.na.drop(subset=inputs)
     scaler = PopulationScaler(inputCols=inputs).fit(rows)
     probe = Segmenter(inputs, scaler, None, list(range(k)), 0.0)
-    data = probe.scaled(rows).select(FEATURES, order_by).persist(StorageLevel.MEMORY_AND_DISK)
+    # k-means|| samples by partition, so a content-defined layout makes the
+    # starts, and hence the segments, reproducible.
+    placed = stable_layout(rows.select(*dict.fromkeys([*inputs, order_by])))
+    data = probe.scaled(placed).select(FEATURES, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         best = _best_of_starts(data, k, starts, seed, max_iter, parallelism or starts)
         means = (

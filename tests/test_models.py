@@ -159,3 +159,10 @@ def test_cut_ensemble_equals_shorter_fit(spark, planted):
     a = [r.prediction for r in predict_value(cut, planted).select("prediction").collect()]
     b = [r.prediction for r in predict_value(short, planted).select("prediction").collect()]
     assert np.allclose(a, b, rtol=0, atol=1e-12)
+
+
+def test_kmeans_reproducible(spark, feats):
+    inputs = ["age", "log_worth", "selfMade"]
+    a = fit_segments(feats, inputs, 3, starts=2, seed=42, max_iter=30)
+    b = fit_segments(feats.repartition(5), inputs, 3, starts=2, seed=42, max_iter=30)
+    assert np.allclose(np.array(a.centers()), np.array(b.centers()), atol=1e-9)
