@@ -6,8 +6,9 @@ and values not in the vocabulary get -1.  Unlike ``StringIndexer``, codes
 follow sort order and unseen values do not get the next free code.
 
 The vocabulary stays a DataFrame ``(column, value, code)``: it is fitted with a
-distinct and a window over distinct values only, applied by joins that Spark
-broadcasts when it is small, and saved as Parquet inside the model folder.
+distinct and the bucketed ordered prefix over distinct values, applied by joins
+that Spark broadcasts when the vocabulary is small, and saved as Parquet inside
+the model folder.
 """
 
 from __future__ import annotations
@@ -19,24 +20,38 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, Param, Params, TypeConverters
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opulens.operators.ordered import with_prefix
+from opulens.sources.storage import materialize
+
 NULL_TOKEN = "nan"
 UNSEEN_CODE = -1
 
 
+def binary_order_key(value) -> "Column":
+    """A long that never decreases in binary (code point) string order: the
+    first 7 UTF-8 bytes read as an unsigned big-endian number.  Strings that
+    share those bytes tie, and the full value breaks the tie."""
+    head = F.hex(F.substring(value.cast("binary"), 1, 7))
+    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
+
+
 def fit_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column, value, code): per column, distinct values in binary order."""
+    """(column, value, code): per column, distinct values in binary order.
+
+    Codes are ranks from the bucketed ordered prefix over the distinct values,
+    so even a column with very many distinct values is ranked across many
+    tasks rather than in one."""
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c).cast("string"), F.lit(NULL_TOKEN)).alias("value")) for c in cols])
         ).alias("__cv")
     ).select("__cv.column", "__cv.value")
-    distinct = stacked.distinct()
-    # The window sees one row per distinct value of a column, not the rows.
-    order = Window.partitionBy("column").orderBy(F.col("value").cast("binary"))
-    return distinct.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    distinct = stacked.distinct().withColumns({"__k": binary_order_key(F.col("value")), "__one": F.lit(1)})
+    ranked = with_prefix(distinct, ["column"], "__k", ["__one"], tiebreak=["value"])
+    return ranked.select("column", "value", F.col("__one_before").cast("int").alias("code"))
 
 
 def apply_vocabulary(df: DataFrame, vocabulary: DataFrame, cols: list[str], out_cols: list[str], dtype: str = "double") -> DataFrame:
@@ -77,7 +92,8 @@ class CategoryEncoder(Estimator, _EncoderParams, MLWritable, MLReadable):
         missing = [c for c in cols if c not in dataset.columns]
         if missing:
             raise ValueError(f"columns {missing} are not in the table")
-        model = CategoryEncoderModel(fit_vocabulary(dataset, cols))
+        # Checkpointed: every transform joins the vocabulary once per column.
+        model = CategoryEncoderModel(materialize(fit_vocabulary(dataset, cols)))
         return self._copyValues(model)
 
     def write(self) -> MLWriter:

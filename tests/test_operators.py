@@ -281,3 +281,15 @@ def test_bundle_names_missing_artifacts(spark, tmp_path):
         load_bundle(spark, str(tmp_path / "b"))
     for name in ("regressor", "segments", "encoder", "metrics", "manifest"):
         assert name in str(err.value)
+
+
+def test_vocabulary_binary_order(spark):
+    from opulens.operators.encoding import fit_vocabulary
+
+    # Made-up values that share long prefixes, differ past the seventh byte, or
+    # hold non-ASCII and control characters.
+    values = ["b", "a", "ab", "", "\x00", "\u00e9", "Z", "a\x00", "abcdefgh1", "abcdefgh0", "\u3000x", None]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = {r.value: r.code for r in fit_vocabulary(df, ["s"]).collect()}
+    expected = sorted({v if v is not None else "nan" for v in values})
+    assert got == {v: i for i, v in enumerate(expected)}
