@@ -124,6 +124,8 @@ def fit_segments(
     # starts, and hence the segments, reproducible.
     placed = stable_layout(rows.select(*dict.fromkeys([*inputs, order_by])))
     data = probe.scaled(placed).select(FEATURES, order_by).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache once before the starts run concurrently over it.
+    data.count()
     try:
         best = _best_of_starts(data, k, starts, seed, max_iter, parallelism or starts)
         means = (
