@@ -103,6 +103,44 @@ def _best_of_starts(data: DataFrame, k: int, starts: int, seed: int, max_iter: i
     return models[int(np.argmin(costs))]
 
 
+def prepare_points(df: DataFrame, inputs: list[str], order_by: str = "log_worth") -> tuple[PopulationScalerModel, DataFrame]:
+    """Fit the scaler on the rows with all inputs present and cache their
+    scaled feature vectors (with ``order_by``) for any number of k-means fits."""
+    rows = df.na.drop(subset=inputs)
+    scaler = PopulationScaler(inputCols=inputs).fit(rows)
+    probe = Segmenter(inputs, scaler, None, [], 0.0)
+    # k-means|| samples by partition, so a content-defined layout makes the
+    # starts, and hence the segments, reproducible.
+    placed = stable_layout(rows.select(*dict.fromkeys([*inputs, order_by])))
+    data = probe.scaled(placed).select(FEATURES, order_by).persist(StorageLevel.MEMORY_AND_DISK)
+    # Fill the cache once before the starts run concurrently over it.
+    data.count()
+    return scaler, data
+
+
+def fit_prepared(
+    scaler: PopulationScalerModel,
+    data: DataFrame,
+    inputs: list[str],
+    k: int,
+    *,
+    order_by: str = "log_worth",
+    starts: int = 10,
+    seed: int = 42,
+    max_iter: int = 300,
+    parallelism: int | None = None,
+) -> Segmenter:
+    """Best of ``starts`` seeded k-means starts on prepared points; segments
+    renumbered by ascending mean ``order_by``."""
+    best = _best_of_starts(data, k, starts, seed, max_iter, parallelism or starts)
+    means = best.transform(data).groupBy("__raw").agg(F.avg(order_by).alias("m")).collect()
+    ranked = sorted(means, key=lambda r: (r["m"], r["__raw"]))
+    order = [0] * k
+    for new, r in enumerate(ranked):
+        order[r["__raw"]] = new
+    return Segmenter(inputs, scaler, best, order, float(best.summary.trainingCost))
+
+
 def fit_segments(
     df: DataFrame,
     inputs: list[str],
@@ -117,27 +155,12 @@ def fit_segments(
     """Fit the scaler and k-means (best of ``starts`` seeded starts) on the rows
     of ``df`` with all inputs present; renumber segments by ascending mean
     ``order_by``."""
-    rows = df.na.drop(subset=inputs)
-    scaler = PopulationScaler(inputCols=inputs).fit(rows)
-    probe = Segmenter(inputs, scaler, None, list(range(k)), 0.0)
-    # k-means|| samples by partition, so a content-defined layout makes the
-    # starts, and hence the segments, reproducible.
-    placed = stable_layout(rows.select(*dict.fromkeys([*inputs, order_by])))
-    data = probe.scaled(placed).select(FEATURES, order_by).persist(StorageLevel.MEMORY_AND_DISK)
-    # Fill the cache once before the starts run concurrently over it.
-    data.count()
+    scaler, data = prepare_points(df, inputs, order_by)
     try:
-        best = _best_of_starts(data, k, starts, seed, max_iter, parallelism or starts)
-        means = (
-            best.transform(data).groupBy("__raw").agg(F.avg(order_by).alias("m")).collect()
-        )
+        return fit_prepared(scaler, data, inputs, k, order_by=order_by, starts=starts, seed=seed,
+                            max_iter=max_iter, parallelism=parallelism)
     finally:
         data.unpersist()
-    ranked = sorted(means, key=lambda r: (r["m"], r["__raw"]))
-    order = [0] * k
-    for new, r in enumerate(ranked):
-        order[r["__raw"]] = new
-    return Segmenter(inputs, scaler, best, order, float(best.summary.trainingCost))
 
 
 def principal_components(df: DataFrame, cols: list[str], k: int = 2) -> tuple[DataFrame, list[list[float]], list[float]]:
