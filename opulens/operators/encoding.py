@@ -30,27 +30,18 @@ NULL_TOKEN = "nan"
 UNSEEN_CODE = -1
 
 
-def binary_order_key(value) -> "Column":
-    """A long that never decreases in binary (code point) string order: the
-    first 7 UTF-8 bytes read as an unsigned big-endian number.  Strings that
-    share those bytes tie, and the full value breaks the tie."""
-    head = F.hex(F.substring(value.cast("binary"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
-
-
 def fit_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column, value, code): per column, distinct values in binary order.
 
-    Codes are ranks from the bucketed ordered prefix over the distinct values,
-    so even a column with very many distinct values is ranked across many
-    tasks rather than in one."""
+    Codes are ranks from the ordered prefix over the distinct values, so even a
+    column with very many distinct values is ranked across many tasks."""
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c).cast("string"), F.lit(NULL_TOKEN)).alias("value")) for c in cols])
         ).alias("__cv")
     ).select("__cv.column", "__cv.value")
-    distinct = stacked.distinct().withColumns({"__k": binary_order_key(F.col("value")), "__one": F.lit(1)})
-    ranked = with_prefix(distinct, ["column"], "__k", ["__one"], tiebreak=["value"])
+    distinct = stacked.distinct().withColumn("__one", F.lit(1))
+    ranked = with_prefix(distinct, ["column"], "value", ["__one"])
     return ranked.select("column", "value", F.col("__one_before").cast("int").alias("code"))
 
 

@@ -1,33 +1,30 @@
-"""Ordered prefix sums without a single-partition window.
+"""Ordered prefix sums without a window over a whole group.
 
 Gini, Lorenz curves, top shares, exact ROC-AUC and hash-ranked splits all need,
 for each value, how many rows (or how much of a measure) come before it in
 sorted order.  A window ``partitionBy(group).orderBy(value)`` would send a
-whole group, possibly a third of the table, to one task.  Instead:
+whole group, possibly a third of the table, to one task.  Instead the rows are
+cut into blocks that follow the order, and then:
 
-1. per group, approximate quantiles of the order column cut its range into
-   buckets holding about equally many rows;
-2. a window partitioned by (group, bucket) gives the prefix inside a bucket;
-3. the bucket totals, one row per (group, bucket), get their own small prefix
+1. a window partitioned by (group, block) gives the prefix inside a block;
+2. the block totals, one row per (group, block), get their own small prefix
    and are joined back as offsets.
 
-Rows with equal order values fall into one bucket, so the result is exact.
-Callers usually first reduce rows to ``(group, value, count)``, which combines
-map-side and bounds the work by the number of distinct values.
+``with_prefix`` makes the blocks by range-partitioning on (group, value), so a
+large group spans many partitions whatever its values are.  Callers whose order
+has natural blocks (the high bits of a hash, runs of turn numbers) pass them to
+``prefix_by_block`` and need no range partitioning.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opulens.sources.storage import materialize
 
-DEFAULT_BUCKETS = 64
-MAX_BUCKETS = 8192
-ROWS_PER_BUCKET = 1_000_000
-ALL_KEY = "__all"
-
 
 def value_counts(df: DataFrame, keys: list[str], value: Column, name: str = "v", extra: dict | None = None) -> DataFrame:
     """One row per (keys, value) over non-null values, with ``m`` = rows and any
@@ -39,6 +36,29 @@ def value_counts(df: DataFrame, keys: list[str], value: Column, name: str = "v",
     return rows.groupBy(*keys, value.alias(name)).agg(*aggs)
 
 
+def prefix_by_block(df: DataFrame, keys: list[str], block: str, order: list, cols: list[str]) -> DataFrame:
+    """Add ``<c>_before`` and ``<c>_total`` for each column ``c`` of ``cols``.
+
+    ``block`` must not decrease along ``order`` within a group; no window task
+    then holds more than one (group, block).  Null keys form a group."""
+    inside = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumns({f"__{c}_in": F.coalesce(F.sum(c).over(inside), F.lit(0)) for c in cols})
+
+    on = [*keys, block]
+    totals = df.groupBy(*on).agg(*[F.sum(c).alias(f"__{c}_bt") for c in cols])
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys)
+    offsets = totals.select(
+        *[F.col(k).alias(f"__on_{i}") for i, k in enumerate(on)],
+        *[F.coalesce(F.sum(f"__{c}_bt").over(earlier), F.lit(0)).alias(f"__{c}_off") for c in cols],
+        *[F.sum(f"__{c}_bt").over(group).alias(f"{c}_total") for c in cols],
+    )
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__on_{i}")) for i, k in enumerate(on)])
+    out = rows.join(offsets, same, "inner")
+    out = out.withColumns({f"{c}_before": F.col(f"__{c}_in") + F.col(f"__{c}_off") for c in cols})
+    return out.drop(*[f"__on_{i}" for i in range(len(on))], *[f"__{c}_{s}" for c in cols for s in ("in", "off")])
+
+
 def with_prefix(
     df: DataFrame,
     keys: list[str],
@@ -46,67 +66,24 @@ def with_prefix(
     cols: list[str],
     *,
     tiebreak: list[str] | None = None,
-    buckets: int | None = None,
-    checkpoint: bool = True,
 ) -> DataFrame:
     """Add ``<c>_before`` and ``<c>_total`` for each column ``c`` of ``cols``.
 
     ``<c>_before`` sums ``c`` over the rows of the same ``keys`` that sort
     before the row by ``order`` (then ``tiebreak``); ``<c>_total`` is the group
     total.  Without ``tiebreak``, rows should be distinct in (keys, order).
-    Rows with a null key or order value are left out.  The input is read
-    several times, so by default it is checkpointed first.  Without
-    ``buckets``, the largest group decides how many: enough for about
-    ROWS_PER_BUCKET rows per window task.
-    """
-    tiebreak = tiebreak or []
-    work = df.where(F.col(order).isNotNull())
-    for k in keys:
-        work = work.where(F.col(k).isNotNull())
-    if not keys:
-        work = work.withColumn(ALL_KEY, F.lit(0))
-        keys_ = [ALL_KEY]
-    else:
-        keys_ = list(keys)
-    if checkpoint:
-        work = materialize(work)
-    if buckets is None:
-        largest = work.groupBy(*keys_).count().agg(F.max("count")).first()[0] or 0
-        buckets = min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-largest // ROWS_PER_BUCKET)))
-
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = work.groupBy(*keys_).agg(
-        F.percentile_approx(F.col(order), fractions, max(1000, 20 * buckets)).alias("__bounds")
-    )
-    bucketed = work.join(bounds, on=keys_, how="inner").withColumn(
-        "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(order)))
-    ).drop("__bounds")
-
-    in_bucket = Window.partitionBy(*keys_, "__bucket").orderBy(order, *tiebreak)
-    before_in = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    whole_bucket = Window.partitionBy(*keys_, "__bucket")
-    bucketed = bucketed.withColumns(
-        {
-            **{f"__{c}_in": F.coalesce(F.sum(c).over(before_in), F.lit(0)) for c in cols},
-            **{f"__{c}_bt": F.sum(c).over(whole_bucket) for c in cols},
-        }
-    )
+    Rows with a null key or order value are left out.
 
-    totals = bucketed.groupBy(*keys_, "__bucket").agg(*[F.first(f"__{c}_bt").alias(f"__{c}_bt") for c in cols])
-    earlier = Window.partitionBy(*keys_).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    group = Window.partitionBy(*keys_)
-    offsets = totals.select(
-        *keys_,
-        "__bucket",
-        *[F.coalesce(F.sum(f"__{c}_bt").over(earlier), F.lit(0)).alias(f"__{c}_off") for c in cols],
-        *[F.sum(f"__{c}_bt").over(group).alias(f"{c}_total") for c in cols],
-    )
-    out = bucketed.join(offsets, on=keys_ + ["__bucket"], how="inner")
-    out = out.withColumns({f"{c}_before": F.col(f"__{c}_in") + F.col(f"__{c}_off") for c in cols})
-    helper = ["__bucket"] + [f"__{c}_{s}" for c in cols for s in ("in", "bt", "off")]
-    if not keys:
-        helper.append(ALL_KEY)
-    return out.drop(*helper)
+    The rows are range-partitioned by (keys, order, tiebreak) into as many
+    partitions as ``spark.sql.shuffle.partitions`` says.  The partition number
+    serves as the block, and is checkpointed with the rows so that a retried
+    task sees the same blocks.
+    """
+    by = [*keys, order, *(tiebreak or [])]
+    work = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in [*keys, order]]))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(work.repartitionByRange(parts, *by).withColumn("__block", F.spark_partition_id()))
+    return prefix_by_block(ranged, keys, "__block", [order, *(tiebreak or [])], cols).drop("__block")
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
