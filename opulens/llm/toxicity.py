@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bounds of the training sample: documents per label, and bytes of a document.
-SAMPLE_PER_LABEL, SAMPLE_BYTES = 1500, 20_000
+SAMPLE_PER_LABEL, SAMPLE_BYTES = 1000, 8_000
 PREFIXES = (4, 5, 6, 7)
 PUNCTUATION = b".,;:!?\"'()[]{}|*#%_-~`<>"
 #: Evidence (in nats) below which no word counts as toxic.
@@ -236,12 +236,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     text, are left out."""
     rows = labels.where(learn) if learn is not None else labels
     rows = rows.select(F.col(doc).alias("id"), F.col(label).cast("int").alias("y")).where("id is not null")
-    parts = [rows.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_LABEL).collect() for y in (0, 1)]
-    chosen = docs.sparkSession.createDataFrame([tuple(r) for part in parts for r in part], rows.schema)
-    sample = docs.select(F.col(doc).alias("doc"), F.col(text).cast("binary").alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
-    sample = sample.join(chosen, F.col("doc") == F.col("id")).select("doc", "text", "y").collect()
-    sample.sort(key=lambda r: (str(r["doc"]), r["text"]))
-    return ToxicityModel().fit([bytes(r["text"]) for r in sample], [r["y"] for r in sample])
+    chosen = {r["id"]: r["y"] for y in (0, 1) for r in rows.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_LABEL).collect()}
+    sample = docs.select(F.col(doc).alias("id"), F.col(text).cast("binary").alias("text")).where(F.col("id").isin(list(chosen)) & (F.octet_length("text") <= SAMPLE_BYTES))
+    texts = sorted((str(r["id"]), bytes(r["text"]), chosen[r["id"]]) for r in sample.collect())
+    return ToxicityModel().fit([t for _, t, _ in texts], [y for *_, y in texts])
 
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict]:
