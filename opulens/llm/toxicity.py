@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bounds of the training sample: documents per label, and bytes of a document.
-SAMPLE_PER_LABEL, SAMPLE_BYTES = 1000, 8_000
+SAMPLE_PER_LABEL, SAMPLE_BYTES = 700, 6_000
 PREFIXES = (4, 5, 6, 7)
 PUNCTUATION = b".,;:!?\"'()[]{}|*#%_-~`<>"
 #: Evidence (in nats) below which no word counts as toxic.
@@ -154,20 +153,19 @@ class ToxicityModel:
         y = np.asarray(labels, bool)
         if not y.any() or y.all():
             return self
-        words = [t.lower().split() for t in texts]
-        lengths = [len(w) for w in words]
-        types = {w: i for i, w in enumerate(dict.fromkeys(x for d in words for x in d))}
-        tokens = np.fromiter((types[x] for d in words for x in d), np.int64, sum(lengths))
-        spelled = [spellings(w) for w in types]
-        in_toxic, in_clean = Counter(), Counter()
-        for document, toxic in zip(words, y):
-            (in_toxic if toxic else in_clean).update(set().union(*(spelled[types[w]] for w in set(document))))
-        features = {f: i for i, f in enumerate(f for f in in_toxic | in_clean if in_toxic[f] + in_clean[f] > 1)}
-        of_type = np.array([(i, features[f]) for i, s in enumerate(spelled) for f in s if f in features], np.int64).reshape(-1, 2)
+        types: dict[bytes, int] = {}
+        coded = [np.array([types.setdefault(w, len(types)) for w in t.lower().split()], np.int64) for t in texts]
+        lengths = [len(c) for c in coded]
+        tokens = np.concatenate(coded)
+        numbers: dict[bytes, int] = {}
+        of_type = np.array([(i, numbers.setdefault(f, len(numbers))) for i, w in enumerate(types) for f in sorted(spellings(w))], np.int64).reshape(-1, 2)
+        in_toxic, in_clean = _documents_with(of_type, tokens, np.repeat(np.arange(len(texts)), lengths), y, len(types), len(numbers))
+        repeated = in_toxic + in_clean > 1
+        of_type = of_type[repeated[of_type[:, 1]]]
 
         # Word labels.
         share = y.mean()
-        a, b = (np.array([c[f] for f in features], float) for c in (in_toxic, in_clean))
+        a, b = in_toxic, in_clean
         evidence = np.where(a > (a + b) * share, a * np.log((a + 0.1) / (a + b + 0.2) / share), 0) - 3 * b
         by_type = np.zeros(len(types))
         np.maximum.at(by_type, of_type[:, 0], evidence[of_type[:, 1]])
@@ -185,8 +183,8 @@ class ToxicityModel:
         self.transition = (seen_pairs + 1) / (seen_pairs.sum(axis=1, keepdims=True) + 2)
         self.start = np.array([np.sum(~marked[first]) + 1, np.sum(marked[first]) + 1]) / (first.sum() + 2)
         log_t = np.log(self.transition)
-        weights, bias = np.zeros(len(features)), 0.0
-        g_w, g_b, g_t = np.full(len(features), 1e-6), 1e-6, np.full((2, 2), 1e-6)
+        weights, bias = np.zeros(len(numbers)), 0.0
+        g_w, g_b, g_t = np.full(len(numbers), 1e-6), 1e-6, np.full((2, 2), 1e-6)
         for _ in range(TRAINING_STEPS):
             by_type = bias + np.bincount(of_type[:, 0], weights[of_type[:, 1]], len(types))
             odds = np.exp(np.clip(by_type, -30, 30))[tokens]
@@ -198,13 +196,13 @@ class ToxicityModel:
             pairs = [[forward[i, inner - 1] * t[i, j] * later[j] for j in (0, 1)] for i in (0, 1)]
             total = pairs[0][0] + pairs[0][1] + pairs[1][0] + pairs[1][1]
             d_t = seen_pairs - np.array([[np.sum(p / total) for p in row] for row in pairs])
-            d_w = np.bincount(of_type[:, 1], np.bincount(tokens, off, len(types))[of_type[:, 0]], len(features)) - PENALTY * weights
+            d_w = np.bincount(of_type[:, 1], np.bincount(tokens, off, len(types))[of_type[:, 0]], len(numbers)) - PENALTY * weights
             d_b = off.sum()
             g_w, g_b, g_t = g_w + d_w**2, g_b + d_b**2, g_t + d_t**2
             weights += LEARNING_RATE * d_w / np.sqrt(g_w)
             bias += LEARNING_RATE * d_b / np.sqrt(g_b)
             log_t += LEARNING_RATE * d_t / np.sqrt(g_t)
-        self.weights = {f: float(w) for f, w in zip(features, weights) if abs(w) > 1e-3}
+        self.weights = {f: float(w) for f, w in zip(numbers, weights) if abs(w) > 1e-3}
         self.bias, self.transition, self.known = float(bias), np.exp(log_t), {}
 
         # The document score, as if TOXIC_SHARE of the documents were toxic.
@@ -219,6 +217,18 @@ class ToxicityModel:
         return self
 
 
+def _documents_with(of_type: np.ndarray, tokens: np.ndarray, document: np.ndarray, toxic: np.ndarray, n_types: int, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many toxic and how many clean documents have each feature."""
+    each = np.unique(document * n_types + tokens)
+    document, word = each // n_types, each % n_types
+    n = np.bincount(of_type[:, 0], minlength=n_types)
+    first = np.cumsum(n) - n
+    place = np.arange(n[word].sum()) - np.repeat(np.cumsum(n[word]) - n[word], n[word])
+    pairs = np.unique(np.repeat(document, n[word]) * n_features + of_type[np.repeat(first[word], n[word]) + place, 1])
+    is_toxic = toxic[pairs // max(1, n_features)]
+    return tuple(np.bincount(pairs[x] % max(1, n_features), minlength=n_features).astype(float) for x in (is_toxic, ~is_toxic))
+
+
 def _firsts(lengths: Sequence[int]) -> np.ndarray:
     n = int(np.sum(lengths))
     first = np.zeros(n, bool)
