@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opulens.llm.bpe import encode_texts
+from opulens.llm.language_model import score_texts
 from opulens.llm.mixing import mix_sources, tokens_of
 from opulens.llm.sharding import assign_shards, shard_of
 from opulens.llm.simhash import near_duplicate_groups
+from opulens.llm.topk import top_k
 from opulens.llm.toxicity import score_toxicity, train_toxicity
+from opulens.llm.warc import page_of, read_archives, write_archives
+from opulens.sources.storage import new_output_path
 
 SHARDS = 8
 #: Documents with at least this score count as toxic.
@@ -80,3 +84,24 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_file() -> str:
     return "file://" + os.path.join(os.path.abspath(os.environ["TOKENIZER_DIR"]), "byte_bpe_50k.tiktoken")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = score_texts(table(spark, data_dir, "documents").select("doc_id", "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list what the archives hold."""
+    path = new_output_path(spark, "archives")
+    write_archives(table(spark, data_dir, "pages"), path)
+    found = read_archives(spark, path, payloads=False).where("kind <> 'gap'")
+    return found.select(page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), page_of("refers_to").alias("refers_to"))
