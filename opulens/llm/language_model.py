@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from opulens.sources.storage import write_job_table
 
-CLASSES, END = 64, 0
+CLASSES, END = 32, 0
 BEGINNING_BYTES = 3
-DIMENSIONS, NOISE_SAMPLES, BATCH, STEPS, RATE = 16, 10, 2048, 1200, 0.15
+DIMENSIONS, NOISE_SAMPLES, BATCH, STEPS, RATE = 16, 10, 2048, 500, 0.2
 SMOOTHING = 0.1
 BLOCK_BYTES = 12_000_000
 
@@ -91,23 +91,28 @@ def _count(table: pa.Table) -> pa.Table:
     """A block's words with their training counts, 0 for those only seen
     elsewhere, and (without a word) its class triples with theirs."""
     types: dict[bytes, int] = {}
-    classes: list[int] = []
-    counts = np.zeros(0, np.int64)
-    triples = np.zeros(CLASSES**3, np.int64)
+    taught = [np.zeros(0, np.int64)]
     for text, learn in zip(table["text"], table["learn"]):
-        codes = np.array([types.setdefault(w, len(types)) for w in text.as_py().lower().split()], np.int64)
-        classes += [word_class(w) for w in list(types)[len(classes) :]] if len(types) > len(classes) else []
-        if len(counts) < len(types):
-            counts = np.r_[counts, np.zeros(max(len(types) - len(counts), len(counts)), np.int64)]
+        codes = [types.setdefault(w, len(types)) for w in text.as_py().lower().split()]
         if learn.as_py():
-            np.add.at(counts, codes, 1)
-            np.add.at(triples, _contexts(np.r_[np.array(classes, np.int64)[codes], END]), 1)
+            taught.append(np.array([*codes, -1], np.int64))  # -1: the last of the classes, END
+    tokens = np.concatenate(taught)
+    classes = np.array([*map(word_class, types), END], np.int64)[tokens]
+    counts = np.bincount(tokens[tokens >= 0], minlength=len(types))
+    # The two places before a text belong to the text before it: they are END too.
+    ends = np.flatnonzero(tokens < 0)
+    triple = _contexts(classes)
+    second = ends[:-1] + 2
+    second = second[tokens[second - 1] >= 0]
+    triple[ends[:-1] + 1] = END * CLASSES**2 + END * CLASSES + classes[ends[:-1] + 1]
+    triple[second] = END * CLASSES**2 + classes[second - 1] * CLASSES + classes[second]
+    triples = np.bincount(triple, minlength=CLASSES**3)
     found = np.flatnonzero(triples)
     return pa.table({
         "block": pa.array(np.full(len(types) + len(found), table["block"][0].as_py() if table.num_rows else 0), pa.int64()),
         "word": pa.array([*types, *[None] * len(found)], pa.binary()),
         "triple": pa.array(np.r_[np.full(len(types), -1), found], pa.int64()),
-        "n": pa.array(np.r_[counts[: len(types)], triples[found]], pa.int64()),
+        "n": pa.array(np.r_[counts, triples[found]], pa.int64()),
     })
 
 

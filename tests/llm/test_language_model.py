@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from opulens.llm import language_model
@@ -41,3 +42,15 @@ def test_scores(spark, monkeypatch):
 def test_probabilities_sum_to_one():
     p = np.exp(class_log_probabilities(np.array([5, 70, 4099]), np.array([3.0, 1.0, 9.0])))
     np.testing.assert_allclose(p.sum(axis=2), np.ones((CLASSES, CLASSES)))
+
+
+def test_block_counts():
+    texts = [b"aa bb aa", b"", b"cc", b"", b"bb aa"]
+    learn = [True, True, True, True, False]
+    got = language_model._count(pa.table({"block": pa.array([4] * 5), "text": pa.array(texts, pa.binary()), "learn": learn})).to_pylist()
+    assert {r["word"]: r["n"] for r in got if r["word"]} == {b"aa": 2, b"bb": 1, b"cc": 1}
+    expected = Counter()
+    for t, taught in zip(texts, learn):
+        classes = [0, 0, *map(language_model.word_class, t.split()), 0]
+        expected.update((a * CLASSES + b) * CLASSES + c for a, b, c in zip(classes, classes[1:], classes[2:]) if taught)
+    assert {r["triple"]: r["n"] for r in got if not r["word"]} == expected
