@@ -117,9 +117,3 @@ def complete_cases(df: DataFrame, cols: list[str], observation: Observation | No
             any_null = any_null | F.col(c).isNull()
         out = out.observe(observation, F.count_if(any_null).alias("dropped"), F.count(F.lit(1)).alias("rows_in"))
     return out.na.drop(how="any", subset=present)
-
-
-def log_observation(observation: Observation, what: str) -> dict:
-    values = observation.get
-    log.info("%s: %s", what, values)
-    return values

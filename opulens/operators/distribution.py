@@ -12,7 +12,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DESCRIBE_PERCENTILES = [0.05, 0.25, 0.5, 0.75, 0.90, 0.95, 0.99]
 
@@ -143,11 +142,11 @@ def gaussian_kde(df: DataFrame, value: str, group: str | None = None, points: in
     counts = vals.groupBy(*key, "v").agg(F.count(F.lit(1)).alias("__m"))
     # The grid has ``points`` rows per group; each distinct value meets its own group's grid.
     pairs = counts.join(grid, on=key, how="inner")
-    kernel = F.col("__m") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2.0 * F.col("__h") * F.col("__h")))
+    kernel = F.col("__m") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / F.nullif(2.0 * F.col("__h") * F.col("__h"), F.lit(0.0)))
     dens = pairs.groupBy(*key, "point").agg(F.sum(kernel).alias("__k"))
     out = grid.join(dens, on=[*key, "point"], how="left")
     norm = F.col("__n").cast("double") * F.col("__h") * F.lit(math.sqrt(2.0 * math.pi))
-    density = F.when((F.col("__n") >= 2) & (F.col("__s") > 0), F.coalesce(F.col("__k"), F.lit(0.0)) / norm)
+    density = F.when((F.col("__n") >= 2) & (F.col("__s") > 0), F.coalesce(F.col("__k"), F.lit(0.0)) / F.nullif(norm, F.lit(0.0)))
     return out.select(*([group] if group else []), "point", "x", density.alias("density"))
 
 
@@ -288,7 +287,3 @@ def approx_median_by(df: DataFrame, group: str, value: str, accuracy: int = 10_0
             F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy).alias("median_worth"),
         )
     )
-
-
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema

@@ -13,21 +13,18 @@ OTHER_CONTINENT = "Other"
 FEATURE_COLUMNS = ["log_worth", "age_group", "wealth_per_decade", "continent"]
 
 
-def rescale(df: DataFrame, col: str, factor: float) -> DataFrame:
-    """Multiply ``col`` by ``factor``; use before deriving features from it."""
-    return df.withColumn(col, F.col(col) * F.lit(float(factor)))
+def rescale(df: DataFrame, col: str, divisor: float) -> DataFrame:
+    """Divide ``col`` by ``divisor``; use before deriving features from it."""
+    return df.withColumn(col, F.col(col) / F.lit(float(divisor)))
 
 
 def add_continent(df: DataFrame, country_ref: DataFrame, country: str = "country", out: str = "continent") -> DataFrame:
     """Look the exact (case-sensitive) country up in ``country_ref``.
 
     Unknown and null countries, and countries whose continent is null, get
-    'Other'.  The lookup holds one row per country of the world, a fixed small
-    table, so it is broadcast and the list is never shuffled for it.
+    'Other'.  Spark broadcasts the lookup as long as its file is small.
     """
-    ref = F.broadcast(
-        country_ref.select(F.col("country").alias("__ref_country"), F.col("continent").alias("__ref_continent"))
-    )
+    ref = country_ref.select(F.col("country").alias("__ref_country"), F.col("continent").alias("__ref_continent"))
     joined = df.join(ref, F.col(country) == F.col("__ref_country"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__ref_continent"), F.lit(OTHER_CONTINENT))).drop(
         "__ref_country", "__ref_continent"

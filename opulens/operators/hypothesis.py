@@ -104,7 +104,8 @@ def chi_squared_independence(crosstab: DataFrame, row: str, cells: list[str]) ->
     one row per ``row`` value and one count column per level of ``cells``.
 
     E = row total * column total / N; with one degree of freedom each |O - E|
-    is first reduced by 0.5, not below 0 (Yates).  All null when df = 0.
+    is first reduced by 0.5, not below 0 (Yates).  All null when df = 0 or when a
+    row or column is empty.
     """
     ct = materialize(crosstab.select(row, *[F.col(c).cast("double").alias(c) for c in cells]))
     totals = ct.agg(
@@ -118,14 +119,15 @@ def chi_squared_independence(crosstab: DataFrame, row: str, cells: list[str]) ->
     row_tot = sum((F.col(c) for c in cells), F.lit(0.0))
     terms = []
     for c in cells:
-        e = row_tot * col_tot[c] / n
+        e = row_tot * col_tot[c] / F.nullif(n, F.lit(0.0))
         dev = F.abs(F.col(c) - e)
         dev = F.when(dof == 1, F.greatest(dev - 0.5, F.lit(0.0))).otherwise(dev)
-        terms.append(F.pow(dev, 2) / e)
-    stat = ct.agg(F.sum(sum(terms[1:], terms[0])).alias("__stat"))
+        terms.append(F.pow(dev, 2) / F.nullif(e, F.lit(0.0)))
+    cell = sum(terms[1:], terms[0])
+    stat = ct.agg(F.when(F.count_if(cell.isNull()) == 0, F.sum(cell)).alias("__stat"))
     out = stat.select(
         F.when(dof > 0, F.col("__stat")).alias("statistic"),
-        F.when(dof > 0, dof).cast("long").alias("df"),
+        F.when((dof > 0) & F.col("__stat").isNotNull(), dof).cast("long").alias("df"),
     )
     out = out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.col("df")))
     return out.withColumn("significant", F.col("p_value") < ALPHA)

@@ -169,3 +169,23 @@ def concentration(df: DataFrame, value: str, keys: list[str], pct: float = 1.0)
     if not keys:
         return g.withColumn("top_share_pct", t.select("top_share_pct").scalar())
     return g.join(t, on=keys, how="full")
+
+
+def lorenz_grid(df: DataFrame, value: str, steps: int) -> DataFrame:
+    """The Lorenz curve of ``|value|`` at ``steps + 1`` even population shares.
+
+    Equal values form one straight piece of the curve, so each distinct value
+    yields the steps that fall into its piece.  ``worth_share`` is null when
+    there are no values or their total is 0."""
+    worth = F.abs(F.col(value)).cast("double")
+    ranked = with_prefix(value_counts(df, [], worth, extra={"vm": F.sum(worth)}), [], "v", ["m", "vm"])
+    first = F.ceil(F.col("m_before") * steps / F.col("m_total"))
+    last = F.ceil((F.col("m_before") + F.col("m")) * steps / F.col("m_total")) - 1
+    pieces = ranked.withColumns({"first": first, "last": last}).where("first <= last").withColumn("step", F.explode(F.sequence("first", "last")))
+    share = (F.col("vm_before") + (F.col("step") * F.col("m_total") / steps - F.col("m_before")) * F.col("v")) / F.col("vm_total")
+    points = pieces.where("vm_total > 0").select(F.col("step").alias("at"), share.alias("worth_share"))
+    end = ranked.where("vm_total > 0").agg(F.max(F.lit(1.0)).alias("worth_share")).select(F.lit(steps).cast("long").alias("at"), "worth_share")
+    grid = df.sparkSession.range(steps + 1)
+    return grid.join(points.unionByName(end), F.col("id") == F.col("at"), "left").select(
+        F.col("id").cast("int").alias("step"), (F.col("id") / steps).alias("pop_share"), "worth_share"
+    )

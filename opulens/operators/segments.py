@@ -95,7 +95,7 @@ class Segmenter:
 
 def _best_of_starts(data: DataFrame, k: int, starts: int, seed: int, max_iter: int, parallelism: int) -> KMeansModel:
     def fit(i: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol=FEATURES, predictionCol="__raw").fit(data)
+        return KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol=FEATURES, predictionCol="__raw").fit(data)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         models = list(pool.map(fit, range(starts)))

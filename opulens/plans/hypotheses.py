@@ -64,18 +64,3 @@ def chi_squared_gender_selfmade(spark: SparkSession, data_dir: str) -> DataFrame
     """Chi-squared test of independence of gender and the self-made flag."""
     ct = summary.crosstab_counts(profile_features(spark, data_dir), "gender", "selfMade", [0, 1], ["inherited", "self_made"])
     return hyp.chi_squared_independence(ct, "gender", ["inherited", "self_made"])
-
-
-def selfmade_tests_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four tests as long rows (test, statistic, p_value, significant)."""
-    parts = [
-        ("levene_worth_by_selfmade", levene_worth_by_selfmade(spark, data_dir)),
-        ("ttest_worth_by_selfmade", ttest_worth_by_selfmade(spark, data_dir)),
-        ("anova_worth_top_categories", anova_worth_top_categories(spark, data_dir)),
-        ("chi_squared_gender_selfmade", chi_squared_gender_selfmade(spark, data_dir)),
-    ]
-    out = None
-    for name, df in parts:
-        row = df.select(F.lit(name).alias("test"), "statistic", "p_value", "significant")
-        out = row if out is None else out.unionByName(row)
-    return out

@@ -362,3 +362,23 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of the served segmentation per bundle (sampled estimate,
     exact for small bundles)."""
     return silhouette(_scaled_points(spark, data_dir), [VERSION], "cluster", COORDS)
+
+
+SEGMENT_DRIFT_BY_MONTH_SQL = """
+WITH log AS (SELECT model_version, CAST(date_trunc('month', scored_at) AS DATE) AS month, cluster FROM prediction_log)
+SELECT m.model_version, m.month, c.cluster, CAST(count(l.cluster) AS BIGINT) AS n, count(l.cluster) / any_value(m.answers) AS share
+FROM (SELECT model_version, month, count(*) AS answers FROM log GROUP BY ALL) m
+JOIN (SELECT DISTINCT model_version, cluster FROM log) c USING (model_version)
+LEFT JOIN log l ON l.model_version = m.model_version AND l.month = m.month AND l.cluster = c.cluster
+GROUP BY m.model_version, m.month, c.cluster"""
+
+
+def segment_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of answers per segment, model version and month of the answer."""
+    log = read_prediction_log(spark, data_dir)
+    counts = log.groupBy(VERSION, F.trunc("scored_at", "month").alias("month"), "cluster").agg(F.count(F.lit(1)).alias("n"))
+    months = counts.groupBy(VERSION, "month").agg(F.sum("n").alias("answers"))
+    every = months.join(counts.select(VERSION, "cluster").distinct(), VERSION)
+    filled = every.join(counts, [VERSION, "month", "cluster"], "left")
+    n = F.coalesce("n", F.lit(0))
+    return filled.select(VERSION, "month", "cluster", n.alias("n"), (n / F.col("answers")).alias("share"))

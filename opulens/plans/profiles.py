@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opulens.functions.text import parse_decimal
@@ -26,6 +26,9 @@ from opulens.sources.tables import read_country_ref, read_profiles, table_path
 
 log = logging.getLogger(__name__)
 
+#: Raise with every change to the cleaning rules: stored cleaned lists of other versions are not read.
+CLEANING_VERSION = 2
+
 
 # --------------------------------------------------------------------------
 # Shared inputs
@@ -39,7 +42,7 @@ def cleaned_profiles(spark: SparkSession, data_dir: str, check: bool = True) ->
     under the output root, keyed by a fingerprint of the input files, and later
     jobs read that table."""
     raw = read_profiles(spark, data_dir, check=check)
-    return derived_table(spark, "cleaned_profiles", [table_path(data_dir, "profiles")], lambda: clean_profiles(raw))
+    return derived_table(spark, f"cleaned_profiles_v{CLEANING_VERSION}", [table_path(data_dir, "profiles")], lambda: clean_profiles(raw))
 
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explorer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned list in billions, features derived from billions (lazy)."""
-    clean = rescale(cleaned_profiles(spark, data_dir, check=False), "finalWorth", 1.0 / MILLIONS_PER_BILLION)
+    clean = rescale(cleaned_profiles(spark, data_dir, check=False), "finalWorth", MILLIONS_PER_BILLION)
     return add_features(clean, read_country_ref(spark, data_dir))
 
 
@@ -176,6 +179,21 @@ def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ineq.lorenz_curve(profile_features(spark, data_dir), "finalWorth")
 
 
+LORENZ_CURVE_GRID_SQL = with_features(
+    """SELECT CAST(step AS INTEGER) AS step, step / 1000.0 AS pop_share,
+  CASE WHEN s > 0 THEN (coalesce((SELECT sum(v) FROM vals WHERE i <= step * n // 1000), 0)
+    + (step * n / 1000.0 - step * n // 1000) * coalesce((SELECT v FROM vals WHERE i = step * n // 1000 + 1), 0)) / s END AS worth_share
+FROM range(1001) r(step), (SELECT count(*) AS n, sum(v) AS s FROM vals)""".replace(
+        "FROM vals", """FROM (SELECT abs("finalWorth") AS v, row_number() OVER (ORDER BY abs("finalWorth")) AS i FROM features WHERE "finalWorth" IS NOT NULL)"""
+    )
+)
+
+
+def lorenz_curve_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lorenz curve of worth at 1,001 even population shares, for drawing."""
+    return ineq.lorenz_grid(profile_features(spark, data_dir), "finalWorth", 1000)
+
+
 TOP_SHARE_BY_COUNT_SQL = with_features(
     f"SELECT CAST(n AS BIGINT) AS n, CAST(k AS BIGINT) AS k, top_share_pct FROM {top_share_sql('features', '\"finalWorth\"', [])}"
 )
@@ -282,8 +300,7 @@ def iso3_totals_of(table: DataFrame, country_ref: DataFrame) -> DataFrame:
     """Per country in the continent lookup: n and total worth with ISO-3 code."""
     totals = summary.worth_summary(table, ["country"], stats=("n", "total_worth"))
     ref = country_ref.where(F.col("continent").isNotNull()).select("country", "iso3")
-    # The lookup has one row per country of the world: a fixed small table.
-    joined = totals.join(F.broadcast(ref), "country", "inner")
+    joined = totals.join(ref, "country", "inner")
     return joined.select("country", "iso3", F.col("n").cast("long").alias("n"), F.col("total_worth").alias("total_worth_b"))
 
 
@@ -633,3 +650,50 @@ def richest_of(table: DataFrame, k: int = 10) -> DataFrame:
 def richest_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten richest rows of the explorer table (billions), for display."""
     return richest_of(explorer_table(spark, data_dir), 10)
+
+
+# --------------------------------------------------------------------------
+# People across editions
+# --------------------------------------------------------------------------
+
+
+def current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person and edition (lazy): the latest delivery, then the
+    largest worth, with the number of deliveries."""
+    clean = cleaned_profiles(spark, data_dir)
+    newest = clean.groupBy("person_id", "edition").agg(
+        F.max_by(F.struct(*clean.columns), F.struct("ingested_at", "finalWorth")).alias("entry"), F.count(F.lit(1)).alias("n_deliveries")
+    )
+    return newest.select("entry.*", "n_deliveries")
+
+
+def current_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the list with late corrections in place of earlier deliveries."""
+    return write_job_table(current_entries(spark, data_dir), "current_list_entries")
+
+
+def worth_change_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's change in worth since the last edition that lists them."""
+    earlier = Window.partitionBy("person_id").orderBy("edition")
+    rows = current_entries(spark, data_dir).select("person_id", "edition", "personName", F.col("finalWorth").alias("worth"))
+    rows = rows.withColumns({"prev_edition": F.lag("edition").over(earlier), "prev_worth": F.lag("worth").over(earlier)})
+    change = F.col("worth") - F.col("prev_worth")
+    return rows.where("prev_edition IS NOT NULL").select(
+        "person_id", "edition", "prev_edition", "personName", "prev_worth", "worth", change.alias("change"),
+        F.when(F.col("prev_worth") != 0, 100 * change / F.col("prev_worth")).alias("change_pct"),
+    )
+
+
+def wealth_to_gdp_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed worth against the GDP, and listed people against the population,
+    of each country and edition."""
+    people = current_entries(spark, data_dir).groupBy("edition", "country").agg(
+        F.count(F.lit(1)).alias("n_people"), F.sum("finalWorth").alias("total_worth")
+    )
+    gdp = F.regexp_replace("gdp_country", "[$,]", "").try_cast("double")
+    ref = read_country_ref(spark, data_dir).select("country", gdp.alias("gdp_usd"), "population_country")
+    return people.join(ref, "country").select(
+        "edition", "country", "n_people", "total_worth", "gdp_usd",
+        F.when(F.col("gdp_usd") != 0, 100 * F.col("total_worth") * 1e6 / F.col("gdp_usd")).alias("worth_gdp_pct"),
+        F.when(F.col("population_country") != 0, 1e6 * F.col("n_people") / F.col("population_country")).alias("people_per_million"),
+    )

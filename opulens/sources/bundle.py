@@ -83,19 +83,15 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
 
 
 def latest_bundle(spark: SparkSession, data_dir: str) -> str | None:
-    """The newest complete bundle trained on ``data_dir`` under the output root."""
+    """The newest bundle trained on ``data_dir`` under the output root, complete
+    or not: loading it names what is missing."""
     root = os.path.join(output_root(spark), BUNDLE_JOB)
     if not _exists(spark, root):
         return None
-    pattern = os.path.join(root, "*", "manifest")
-    try:
-        found = spark.read.text(pattern).select(F.col("value"), F.input_file_name().alias("file")).collect()
-    except Exception:
-        return None
+    found = spark.read.text(os.path.join(root, "*", "manifest")).select("value").collect()
     candidates = []
     for row in found:
         meta = json.loads(row["value"])
         if meta.get("data_dir") == os.path.abspath(data_dir) and meta.get("bundle"):
             candidates.append(meta["bundle"])
-    candidates = [c for c in candidates if not missing_artifacts(spark, c)]
     return sorted(candidates)[-1] if candidates else None

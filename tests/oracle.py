@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -66,6 +67,8 @@ def _key(row: tuple, digits: int):
 
 
 def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if type(a) is datetime.date and isinstance(b, datetime.datetime):
+        b = b.date()  # DuckDB hands dates to pandas as timestamps
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):

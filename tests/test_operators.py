@@ -17,6 +17,8 @@ from opulens.operators import metrics
 from opulens.operators.cleaning import clean_profiles, impute_group_median
 from opulens.operators.cluster_quality import davies_bouldin, silhouette
 from opulens.operators.encoding import CategoryEncoder, CategoryEncoderModel
+from opulens.operators.features import rescale
+from opulens.operators.ordered import with_prefix
 from opulens.operators.scaling import PopulationScaler
 
 
@@ -293,3 +295,35 @@ def test_vocabulary_binary_order(spark):
     got = {r.value: r.code for r in fit_vocabulary(df, ["s"]).collect()}
     expected = sorted({v if v is not None else "nan" for v in values})
     assert got == {v: i for i, v in enumerate(expected)}
+
+
+def test_density_and_tests_without_spread(spark):
+    same = spark.createDataFrame([(5.0, "a"), (5.0, "a"), (1.0, "b"), (2.0, "b")], "v double, g string")
+    rows = dist.gaussian_kde(same, "v", "g", points=3).collect()
+    assert [r["density"] is None for r in sorted(rows, key=lambda r: (r["g"], r["point"]))] == [True] * 3 + [False] * 3
+
+
+def test_chi_squared_with_an_empty_column(spark):
+    ct = spark.createDataFrame([("F", 3, 0), ("M", 4, 0)], "gender string, a long, b long")
+    assert hyp.chi_squared_independence(ct, "gender", ["a", "b"]).first()["statistic"] is None
+
+
+def test_worth_in_billions_is_divided(spark):
+    got = rescale(spark.createDataFrame([(1650.0,), (2350.0,)], "w double"), "w", 1000).collect()
+    assert [r["w"] for r in got] == [1650.0 / 1000, 2350.0 / 1000]
+
+
+def test_large_group_spreads_over_tasks(spark):
+    rows = spark.range(20_000).select(F.lit("one").alias("g"), F.col("id").alias("v"), F.lit(1).alias("n"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    keep = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = with_prefix(rows, ["g"], "v", ["n"])
+        assert got.where("n_before <> v OR n_total <> 20000").count() == 0
+        tasks = got.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) >= 3 and max(r["count"] for r in tasks) < 12_000
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
