@@ -13,6 +13,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opulens.operators.ordered import counted_quantiles, value_counts
+from opulens.sources.storage import materialize
+
 DESCRIBE_PERCENTILES = [0.05, 0.25, 0.5, 0.75, 0.90, 0.95, 0.99]
 
 
@@ -153,24 +156,19 @@ def gaussian_kde(df: DataFrame, value: str, group: str | None = None, points: in
 def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     """Box-plot statistics per non-null group over non-null values: n, exact
     quartiles, iqr, whiskers at the furthest values within 1.5 IQR, outliers."""
-    vals = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(group, F.col(value).cast("double").alias("v"))
-    quart = vals.groupBy(group).agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("__q")).select(
-        group,
-        F.element_at("__q", 1).alias("q1"),
-        F.element_at("__q", 2).alias("median"),
-        F.element_at("__q", 3).alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    counts = materialize(value_counts(df, [group], F.col(value).cast("double")))
+    quart = counted_quantiles(counts, [group], {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    # One row per group: Spark broadcasts it when small and shuffles otherwise.
-    joined = vals.join(quart, on=group, how="inner")
+    # Only distinct values meet the quartiles, not the rows of a large group.
+    joined = counts.join(quart, on=group, how="inner")
     # No value lies between a fence and its whisker, so outliers are exactly
     # the values outside the fences: one pass.
     agg = joined.groupBy(group, "q1", "median", "q3", "iqr").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("m").alias("n"),
         F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("upper_whisker"),
-        F.count_if((F.col("v") < lo_fence) | (F.col("v") > hi_fence)).alias("n_outliers"),
+        F.sum(F.when((F.col("v") < lo_fence) | (F.col("v") > hi_fence), F.col("m")).otherwise(0)).alias("n_outliers"),
     )
     return agg.select(
         group,

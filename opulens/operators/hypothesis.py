@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opulens.functions.distributions import chi2_upper_tail, f_upper_tail, t_two_sided_p
+from opulens.operators.ordered import counted_quantiles, value_counts
 from opulens.sources.storage import materialize
 
 ALPHA = 0.05
@@ -32,7 +33,13 @@ def one_way_anova(df: DataFrame, value: str, group: str, null_when_no_within: bo
     All outputs are null when there are fewer than two groups or, by default,
     when SSW is 0.
     """
-    moments = materialize(_group_moments(df, value, group))
+    return _anova_of_moments(_group_moments(df, value, group), null_when_no_within)
+
+
+def _anova_of_moments(moments: DataFrame, null_when_no_within: bool) -> DataFrame:
+    """``one_way_anova`` from each group's ``n``, ``mean`` and population
+    variance ``vp``."""
+    moments = materialize(moments)
     grand = moments.agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n"))).scalar()
     tot = moments.agg(
         F.count(F.lit(1)).cast("double").alias("k"),
@@ -56,13 +63,19 @@ def one_way_anova(df: DataFrame, value: str, group: str, null_when_no_within: bo
 def levene_median(df: DataFrame, value: str, group: str) -> DataFrame:
     """Levene's test centred on group medians (Brown-Forsythe): the one-way
     ANOVA of |x - median of its group|."""
-    vals = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(
-        group, F.col(value).cast("double").alias("__x")
+    counts = materialize(value_counts(df, [group], F.col(value).cast("double")))
+    medians = counted_quantiles(counts, [group], {"__med": 0.5})
+    # Only distinct values meet the medians, not the rows of a large group.
+    z = counts.join(medians, group).select(group, "m", F.abs(F.col("v") - F.col("__med")).alias("z"))
+    mean = F.sum(F.col("m") * F.col("z")) / F.sum("m")
+    squares = F.sum(F.col("m") * F.col("z") * F.col("z")) / F.sum("m")
+    moments = z.groupBy(group).agg(
+        F.sum("m").cast("double").alias("n"),
+        mean.alias("mean"),
+        # Rounding must not give equal distances a variance.
+        F.when(F.min("z") == F.max("z"), 0.0).otherwise(F.greatest(squares - mean * mean, F.lit(0.0))).alias("vp"),
     )
-    medians = vals.groupBy(group).agg(F.percentile("__x", 0.5).alias("__med"))
-    # One row per group: Spark broadcasts it at run time when it is small.
-    z = vals.join(medians, group).select(group, F.abs(F.col("__x") - F.col("__med")).alias("__z"))
-    return one_way_anova(z, "__z", group, null_when_no_within=True)
+    return _anova_of_moments(moments, null_when_no_within=True)
 
 
 def two_sample_t(df: DataFrame, value: str, group: str, first=1, second=0) -> DataFrame:

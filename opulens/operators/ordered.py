@@ -90,8 +90,12 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[
     """Exact quantiles with linear interpolation at ``q * (n - 1)`` per group,
     from value counts and their ordered prefix, so no group's values are held
     by one task.  ``quantiles`` maps output names to fractions."""
-    vc = value_counts(df, keys, F.col(value).cast("double"))
-    ranked = with_prefix(vc, keys, "v", ["m"])
+    return counted_quantiles(value_counts(df, keys, F.col(value).cast("double")), keys, quantiles)
+
+
+def counted_quantiles(counts: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """``exact_quantiles`` of a table that ``value_counts`` made."""
+    ranked = with_prefix(counts, keys, "v", ["m"])
     n = F.col("m_total").cast("double")
     aggs = []
     for name, q in quantiles.items():

@@ -19,14 +19,20 @@ SELF_MADE_LABEL = "Self-Made"
 INHERITED_LABEL = "Inherited"
 
 
-def score_features(bundle: Bundle, rows: DataFrame) -> DataFrame:
+def score_features(bundle: Bundle, rows: DataFrame, known_flag: str | None = None) -> DataFrame:
     """Add ``self_made``, ``worth`` and ``cluster`` structs to feature rows.
 
+    ``known_flag`` names a column of known self-made flags (0 or 1).  Where it
+    is not null, worth and cluster are predicted from it instead of from the
+    classifier's answer, which is still reported.
+
     The probability is rounded to 4 dp for the response, but the prediction
     (probability >= 0.5) and the worth back-transform use unrounded values.
     """
     p = predict_probability(bundle.classifier, rows, "__p")
-    p = p.withColumn("__pred", (F.col("__p") >= 0.5).cast("int")).withColumn("selfMade", F.col("__pred"))
+    p = p.withColumn("__pred", (F.col("__p") >= 0.5).cast("int"))
+    known = F.col(known_flag).cast("int") if known_flag else F.lit(None).cast("int")
+    p = p.withColumn("__used", F.coalesce(known, F.col("__pred"))).withColumn("selfMade", F.col("__used"))
     r = predict_value(bundle.regressor, p, "__log")
     c = bundle.segments.assign(r, cluster="__cluster", distance=None)
     sil = bundle.silhouette
@@ -40,7 +46,7 @@ def score_features(bundle: Bundle, rows: DataFrame) -> DataFrame:
             "worth": F.struct(
                 F.bround("__log", 4).alias("log_worth_predicted"),
                 F.bround(F.expm1("__log") / 1000.0, 4).alias("worth_billion_usd"),
-                F.col("__pred").alias("selfMade_used"),
+                F.col("__used").alias("selfMade_used"),
             ),
             "cluster": F.struct(
                 F.col("__cluster").alias("cluster"),
@@ -48,7 +54,7 @@ def score_features(bundle: Bundle, rows: DataFrame) -> DataFrame:
                 stored.alias("silhouette"),
             ),
         }
-    ).drop("__p", "__pred", "__log", "__cluster")
+    ).drop("__p", "__pred", "__used", "__log", "__cluster")
 
 
 def display_columns(scored: DataFrame) -> dict[str, Column]:

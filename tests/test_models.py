@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from opulens.operators.boosting import BoostSettings, best_round, fit_boosted, predict_probability, predict_value, reject_leakage
+from opulens.operators.scoring import score_features
 from opulens.operators.segments import fit_segments, principal_components
 from opulens.operators.splits import assign_folds, assign_split
 from opulens.operators.treeshap import brute_force_shapley, ensemble_shap, read_trees
@@ -166,3 +168,21 @@ def test_kmeans_reproducible(spark, feats):
     a = fit_segments(feats, inputs, 3, starts=2, seed=42, max_iter=30)
     b = fit_segments(feats.repartition(5), inputs, 3, starts=2, seed=42, max_iter=30)
     assert np.allclose(np.array(a.centers()), np.array(b.centers()), atol=1e-9)
+
+
+def test_known_flag_replaces_the_prediction(spark):
+    # Made-up people: heirs are listed with a hundredth of the worth of founders.
+    rows = [(float(30 + i % 50), i % 2, (8.0 if i % 2 else 3.0) + i % 3 * 0.1, "val" if i % 5 == 0 else "train") for i in range(300)]
+    people = spark.createDataFrame(rows, "age double, selfMade int, log_worth double, part string")
+    settings = BoostSettings(max_iter=10, max_depth=2)
+    bundle = SimpleNamespace(
+        classifier=fit_boosted("classifier", people, ["age"], "selfMade", settings)[0],
+        regressor=fit_boosted("regressor", people, ["age", "selfMade"], "log_worth", settings)[0],
+        segments=fit_segments(people, ["age", "log_worth", "selfMade"], 2, starts=1),
+        silhouette=None,
+    )
+    asked = people.limit(4).select("age", "log_worth").crossJoin(spark.createDataFrame([(0,), (1,), (None,)], "flag int"))
+    for r in score_features(bundle, asked, known_flag="flag").collect():
+        used = r.self_made.prediction if r.flag is None else r.flag
+        assert r.worth.selfMade_used == r.selfMade == used
+        assert (r.worth.log_worth_predicted > 5.5) == (used == 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -327,3 +328,33 @@ def test_large_group_spreads_over_tasks(spark):
     finally:
         for k, v in keep.items():
             spark.conf.set(k, v)
+
+
+def test_t_by_hand(spark):
+    # Equal spreads: pooled, (2 - 3) / sqrt(1 * (1/3 + 1/3)) with 4 degrees of freedom.
+    rows = [(1, x) for x in (1.0, 2.0, 3.0)] + [(0, x) for x in (2.0, 3.0, 4.0)]
+    t = hyp.two_sample_t(spark.createDataFrame(rows, "f int, x double"), "x", "f").first()
+    assert t.variant == "pooled" and t.df == 4
+    assert math.isclose(t.statistic, -math.sqrt(1.5)) and math.isclose(t.p_value, 0.28786413472669, rel_tol=1e-9)
+
+    # A hundred times the spread: Welch.
+    wide, narrow = (-50.0, -40.0, -30.0, 30.0, 40.0, 50.0), (0.5, 0.6, 0.7, 1.3, 1.4, 1.5)
+    t = hyp.two_sample_t(spark.createDataFrame([(1, x) for x in wide] + [(0, x) for x in narrow], "f int, x double"), "x", "f").first()
+    a, b = statistics.variance(wide) / 6, statistics.variance(narrow) / 6
+    assert t.variant == "welch" and math.isclose(t.statistic, -1 / math.sqrt(a + b), rel_tol=1e-9)
+    assert math.isclose(t.df, (a + b) ** 2 / (a**2 / 5 + b**2 / 5), rel_tol=1e-9)
+
+
+def test_levene_and_box_statistics_with_repeated_values(spark):
+    values = {"a": [1.0, 1.0, 1.0, 2.0, 5.0, 40.0], "b": [3.0, 3.0, 4.0, 8.0, 8.0]}
+    df = spark.createDataFrame([(g, x) for g, xs in values.items() for x in [*xs, None]] + [(None, 7.0)], "g string, x double")
+    z = [(g, abs(x - statistics.median(xs))) for g, xs in values.items() for x in xs]
+    expected = hyp.one_way_anova(spark.createDataFrame(z, "g string, z double"), "z", "g").first()
+    found = hyp.levene_median(df, "x", "g").first()
+    assert math.isclose(found.statistic, expected.statistic, rel_tol=1e-9) and (found.df1, found.df2) == (1, 9)
+
+    box = {r.g: r for r in dist.box_stats(df, "x", "g").collect()}
+    assert set(box) == {"a", "b"} and (box["a"].n, box["b"].n) == (6, 5)
+    assert (box["a"].q1, box["a"].median, box["a"].q3) == (1.0, 1.5, 4.25)
+    assert (box["a"].lower_whisker, box["a"].upper_whisker, box["a"].n_outliers) == (1.0, 5.0, 1)
+    assert (box["b"].lower_whisker, box["b"].upper_whisker, box["b"].n_outliers) == (3.0, 8.0, 0)
