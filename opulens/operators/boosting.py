@@ -139,12 +139,17 @@ def first_trees(spark: SparkSession, model, n: int):
     return loader.load(dst)
 
 
+#: Training rows per partition.
+ROWS_PER_PARTITION = 10_000
+
+
 def stable_layout(df: DataFrame) -> DataFrame:
     """Place rows by a hash of their content and sort them inside partitions.
 
     MLlib samples rows to choose split candidates, so the fitted trees depend on
-    which rows sit where; a content-defined layout makes refits reproducible."""
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    which rows sit where; a content-defined layout makes refits reproducible.  The
+    number of partitions follows from the number of rows, on any cluster."""
+    parts = -(-max(1, df.count()) // ROWS_PER_PARTITION)
     h = F.xxhash64(*[F.col(c) for c in df.columns])
     return df.repartition(parts, h).sortWithinPartitions(h, *df.columns)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opulens.functions.text import parse_decimal, parse_flag, strip_ws
+from opulens.operators.lookup import join_groups
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ def impute_group_median(df: DataFrame, value: str, group: str) -> DataFrame:
         .groupBy(group)
         .agg(F.percentile(value, 0.5).alias("__group_median"))
     )
-    filled = df.join(medians, on=group, how="left").withColumn(
+    filled = join_groups(df, medians, [group], "left").withColumn(
         value, F.coalesce(F.col(value), F.col("__group_median"))
     )
     # The overall median is a scalar subquery: one aggregated value, no join.

@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opulens.operators.ordered import counted_quantiles, value_counts
+from opulens.operators.lookup import join_groups
+from opulens.operators.ordered import counted_quantiles, exact_quantiles, value_counts
 from opulens.sources.storage import materialize
 
 DESCRIBE_PERCENTILES = [0.05, 0.25, 0.5, 0.75, 0.90, 0.95, 0.99]
@@ -26,32 +27,13 @@ def _stack(one_row: DataFrame, structs: list[Column]) -> DataFrame:
 def describe(df: DataFrame, cols: list[str], percentiles: list[float] = DESCRIBE_PERCENTILES) -> DataFrame:
     """One row per column: n, mean, std (sample), min, exact interpolated
     percentiles p5..p99, max, over that column's non-null values."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"std{i}"),
-            F.min(v).alias(f"min{i}"),
-            F.max(v).alias(f"max{i}"),
-            F.percentile(v, percentiles).alias(f"p{i}"),
-        ]
-    one = df.agg(*aggs)
-    names = [f"p{int(round(p * 100))}" for p in percentiles]
-    structs = []
-    for i, c in enumerate(cols):
-        fields = [
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").cast("long").alias("n"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"std{i}").alias("std"),
-            F.col(f"min{i}").alias("min"),
-        ]
-        fields += [F.element_at(F.col(f"p{i}"), j + 1).alias(nm) for j, nm in enumerate(names)]
-        fields.append(F.col(f"max{i}").alias("max"))
-        structs.append(F.struct(*fields))
-    return _stack(one, structs)
+    stats = ("n", F.count), ("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max)
+    one = df.agg(*[f(F.col(c).cast("double")).alias(f"{name}{i}") for i, c in enumerate(cols) for name, f in stats])
+    summary = _stack(one, [F.struct(F.lit(c).alias("column_name"), *[F.col(f"{name}{i}").alias(name) for name, _ in stats]) for i, c in enumerate(cols)])
+    names = {f"p{int(round(p * 100))}": p for p in percentiles}
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])))
+    placed = exact_quantiles(stacked, ["column_name"], "value", names)
+    return summary.join(placed, "column_name", "left").select("column_name", "n", "mean", "std", "min", *names, "max")
 
 
 def bias_adjusted_skewness(df: DataFrame, cols: dict[str, str]) -> DataFrame:
@@ -143,8 +125,9 @@ def gaussian_kde(df: DataFrame, value: str, group: str | None = None, points: in
         *key, "point", (F.col("__lo") + F.col("point").cast("double") * step).alias("x"), h.alias("__h"), "__n", "__s"
     )
     counts = vals.groupBy(*key, "v").agg(F.count(F.lit(1)).alias("__m"))
-    # The grid has ``points`` rows per group; each distinct value meets its own group's grid.
-    pairs = counts.join(grid, on=key, how="inner")
+    # A group's grid is one array, so that each distinct value joins one row.
+    grids = grid.groupBy(*key).agg(F.collect_list(F.struct("point", "x", "__h")).alias("__grid"))
+    pairs = join_groups(counts, grids, key).select(*key, "v", "__m", F.inline("__grid"))
     kernel = F.col("__m") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / F.nullif(2.0 * F.col("__h") * F.col("__h"), F.lit(0.0)))
     dens = pairs.groupBy(*key, "point").agg(F.sum(kernel).alias("__k"))
     out = grid.join(dens, on=[*key, "point"], how="left")
@@ -161,7 +144,7 @@ def box_stats(df: DataFrame, value: str, group: str) -> DataFrame:
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     # Only distinct values meet the quartiles, not the rows of a large group.
-    joined = counts.join(quart, on=group, how="inner")
+    joined = join_groups(counts, quart, [group])
     # No value lies between a fence and its whisker, so outliers are exactly
     # the values outside the fences: one pass.
     agg = joined.groupBy(group, "q1", "median", "q3", "iqr").agg(
@@ -216,7 +199,11 @@ def pairwise_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
 def missing_profile(df: DataFrame) -> DataFrame:
     """Per column with nulls (rounded null % above 0): null_count, null_pct
     (2 dp, half-to-even), Spark SQL type name and exact distinct non-null count."""
-    fields = df.schema.fields
+    nulls = df.agg(F.count(F.lit(1)), *[F.count_if(F.col(f"`{f.name}`").isNull()) for f in df.schema.fields]).first()
+    # Distinct values are only counted where the result shows them.
+    fields = [f for f, n in zip(df.schema.fields, nulls[1:]) if n]
+    if not fields:
+        return df.sparkSession.createDataFrame([], "column_name string, null_count long, null_pct double, data_type string, distinct_count long")
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")

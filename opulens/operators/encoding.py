@@ -6,9 +6,8 @@ and values not in the vocabulary get -1.  Unlike ``StringIndexer``, codes
 follow sort order and unseen values do not get the next free code.
 
 The vocabulary stays a DataFrame ``(column, value, code)``: it is fitted with a
-distinct and the bucketed ordered prefix over distinct values, applied by joins
-that Spark broadcasts when the vocabulary is small, and saved as Parquet inside
-the model folder.
+distinct and the ordered prefix over distinct values, applied by joins that never
+gather a frequent value's rows, and saved as Parquet inside the model folder.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opulens.operators.lookup import join_groups, text_bytes
 from opulens.operators.ordered import with_prefix
 from opulens.sources.storage import materialize
 
@@ -47,12 +47,12 @@ def fit_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def apply_vocabulary(df: DataFrame, vocabulary: DataFrame, cols: list[str], out_cols: list[str], dtype: str = "double") -> DataFrame:
     """Add one code column per input column; unseen values get -1."""
-    out = df
+    out, size = df, text_bytes(vocabulary)
     for c, o in zip(cols, out_cols):
-        v = vocabulary.where(F.col("column") == c).select(F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}"))
-        key = F.coalesce(F.col(c).cast("string"), F.lit(NULL_TOKEN))
-        out = out.join(v, key == F.col(f"__v_{c}"), "left")
-        out = out.withColumn(o, F.coalesce(F.col(f"__code_{c}"), F.lit(UNSEEN_CODE)).cast(dtype)).drop(f"__v_{c}", f"__code_{c}")
+        v = vocabulary.where(F.col("column") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
+        keyed = out.withColumn("__value", F.coalesce(F.col(c).cast("string"), F.lit(NULL_TOKEN)))
+        out = join_groups(keyed, v, ["__value"], "left", size=size)
+        out = out.withColumn(o, F.coalesce(F.col("__code"), F.lit(UNSEEN_CODE)).cast(dtype)).drop("__value", "__code")
     return out
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opulens.functions.distributions import chi2_upper_tail, f_upper_tail, t_two_sided_p
+from opulens.operators.lookup import join_groups
 from opulens.operators.ordered import counted_quantiles, value_counts
 from opulens.sources.storage import materialize
 
@@ -66,7 +67,7 @@ def levene_median(df: DataFrame, value: str, group: str) -> DataFrame:
     counts = materialize(value_counts(df, [group], F.col(value).cast("double")))
     medians = counted_quantiles(counts, [group], {"__med": 0.5})
     # Only distinct values meet the medians, not the rows of a large group.
-    z = counts.join(medians, group).select(group, "m", F.abs(F.col("v") - F.col("__med")).alias("z"))
+    z = join_groups(counts, medians, [group]).select(group, "m", F.abs(F.col("v") - F.col("__med")).alias("z"))
     mean = F.sum(F.col("m") * F.col("z")) / F.sum("m")
     squares = F.sum(F.col("m") * F.col("z") * F.col("z")) / F.sum("m")
     moments = z.groupBy(group).agg(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opulens.operators.ordered import value_counts, with_prefix
+from opulens.operators.ordered import exact_quantiles, value_counts, with_prefix
 from opulens.sources.storage import materialize
 
 LORENZ_CHUNK = 50_000
@@ -84,8 +84,9 @@ def top_share_by_quantile(df: DataFrame, value: str, quantiles: list[float]) ->
     (linear interpolation at ``q * (n - 1)``); ties at the threshold count in.
     One row per quantile: ``q``, ``threshold``, ``n_at_or_above``, ``share_pct``."""
     vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
+    names = {f"q{i}": q for i, q in enumerate(quantiles)}
     # The thresholds are one aggregated array, read as a scalar subquery.
-    thresholds = vals.agg(F.percentile("v", [float(q) for q in quantiles])).scalar()
+    thresholds = materialize(exact_quantiles(vals, [], "v", names).select(F.array(*names).alias("t"))).scalar()
     aggs = [F.sum("v").alias("__total")]
     for i, _ in enumerate(quantiles):
         t = F.element_at(thresholds, i + 1)

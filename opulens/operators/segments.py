@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opulens.operators.boosting import stable_layout
+from opulens.operators.cluster_quality import silhouette
 from opulens.operators.ordered import exact_quantiles
 from opulens.operators.scaling import PopulationScaler, PopulationScalerModel
 
@@ -141,6 +143,29 @@ def fit_prepared(
     return Segmenter(inputs, scaler, best, order, float(best.summary.trainingCost))
 
 
+def score_cluster_counts(df: DataFrame, inputs: list[str], counts: Iterable[int], *, starts: int = 10, seed: int = 42, max_iter: int = 300) -> list[tuple[int, float, float | None]]:
+    """(k, inertia, silhouette) of the best k-means solution for each k."""
+    rows = df.na.drop(subset=inputs)
+    scaler, data = prepare_points(rows, inputs)
+    z = [f"__z_{c}" for c in inputs]
+    scaled = scaler.copy({scaler.outputCols: z})
+
+    def one(k: int) -> tuple[int, float, float | None]:
+        seg = fit_prepared(scaler, data, inputs, k, starts=starts, seed=seed, max_iter=max_iter, parallelism=2)
+        return k, seg.cost, silhouette(scaled.transform(seg.assign(rows, distance=None)), [], "cluster", z).select("silhouette").first()[0]
+
+    try:
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            return list(pool.map(one, counts))
+    finally:
+        data.unpersist()
+
+
+def best_cluster_count(scores: list[tuple[int, float, float | None]]) -> int:
+    """The k of the highest silhouette, the lowest k on ties."""
+    return max(scores, key=lambda r: (float("-inf") if r[2] is None else r[2], -r[0]))[0]
+
+
 def fit_segments(
     df: DataFrame,
     inputs: list[str],

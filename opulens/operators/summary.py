@@ -1,8 +1,7 @@
 """Grouped summaries, frequency rankings, crosstabs and hierarchies.
 
-Grouped operators leave out rows whose group key is null.  Medians are exact:
-Spark's ``percentile`` keeps one count per distinct value and merges partial
-results, so the heaviest group is reduced map-side before the shuffle.
+Grouped operators leave out rows whose group key is null.  Medians are exact and
+come from ordered value counts, so no task holds all values of a group.
 """
 
 from __future__ import annotations
@@ -10,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opulens.operators.ordered import exact_quantiles
+
 
 def _not_null(df: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
@@ -30,10 +31,12 @@ def worth_summary(
         "n": F.count(F.lit(1)),
         "total_worth": F.sum(F.col(worth).cast("double")),
         "mean_worth": F.avg(worth),
-        "median_worth": F.percentile(F.col(worth), 0.5),
         "self_made_pct": 100.0 * F.avg(F.col(flag).cast("double")),
     }
-    return _not_null(df, keys).groupBy(*keys).agg(*[exprs[s].alias(s) for s in stats])
+    out = _not_null(df, keys).groupBy(*keys).agg(*[exprs[s].alias(s) for s in stats if s in exprs])
+    if "median_worth" in stats:
+        out = out.join(exact_quantiles(df, keys, worth, {"median_worth": 0.5}), keys, "left")
+    return out.select(*keys, *stats)
 
 
 def with_position(df: DataFrame, order: list[Column], limit: int | None, name: str = "position") -> DataFrame:

@@ -4,15 +4,13 @@ splits, folds, k-means and principal components."""
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opulens.operators.cluster_quality import silhouette
 from opulens.operators.encoding import CategoryEncoder
 from opulens.operators.scaling import PopulationScaler
-from opulens.operators.segments import fit_prepared, fit_segments, prepare_points, principal_components
+from opulens.operators.segments import best_cluster_count, fit_segments, principal_components, score_cluster_counts
 from opulens.operators.splits import assign_folds, assign_split, split_report
 from opulens.plans.profiles import profile_features
 from opulens.plans.sql import with_features
@@ -129,24 +127,9 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame
 def choose_cluster_count(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 10) -> DataFrame:
     """Inertia and silhouette of the best k-means solution for each k in range;
     the highest silhouette (lowest k on ties) is chosen."""
-    points = _segment_points(spark, data_dir)
-    scaler, data = prepare_points(points, SEGMENT_INPUTS)
-    z = [f"__z_{c}" for c in SEGMENT_INPUTS]
-    scaled = scaler.copy({scaler.outputCols: z})
-
-    def one(k: int):
-        seg = fit_prepared(scaler, data, SEGMENT_INPUTS, k, starts=10, seed=42, max_iter=300, parallelism=2)
-        sil = silhouette(scaled.transform(seg.assign(points, distance=None)), [], "cluster", z).select("silhouette").first()[0]
-        return k, seg.cost, sil
-
-    try:
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            results = list(pool.map(one, range(k_min, k_max + 1)))
-    finally:
-        data.unpersist()
-    best = max(results, key=lambda r: ((r[2] if r[2] is not None else float("-inf")), -r[0]))[0]
-    rows = [(k, float(cost), sil, k == best) for k, cost, sil in results]
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, chosen boolean")
+    scores = score_cluster_counts(_segment_points(spark, data_dir), SEGMENT_INPUTS, range(k_min, k_max + 1))
+    best = best_cluster_count(scores)
+    return spark.createDataFrame([(*row, row[0] == best) for row in scores], "k int, inertia double, silhouette double, chosen boolean")
 
 
 def pca_two_components(spark: SparkSession, data_dir: str) -> DataFrame:

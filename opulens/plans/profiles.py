@@ -20,6 +20,7 @@ from opulens.operators import inequality as ineq
 from opulens.operators import summary
 from opulens.operators.cleaning import clean_profiles, complete_cases as keep_complete
 from opulens.operators.features import MILLIONS_PER_BILLION, add_features, rescale
+from opulens.operators.ordered import exact_quantiles
 from opulens.plans.sql import PROFILE_STRING_COLUMNS, gini_sql, round_even_sql, top_share_sql, with_explorer, with_features
 from opulens.sources.storage import derived_table, materialize, write_job_table
 from opulens.sources.tables import read_country_ref, read_profiles, table_path
@@ -132,13 +133,12 @@ def kpis_of(table: DataFrame) -> DataFrame:
     table = materialize(table.select("finalWorth", "selfMade"))
     base = table.agg(
         F.count(F.lit(1)).alias("n_people"),
-        F.percentile("finalWorth", 0.5).alias("median_worth_b"),
         (100.0 * F.avg(F.col("selfMade").cast("double"))).alias("self_made_pct"),
     )
     conc = ineq.concentration(table, "finalWorth", [], 1.0)
     return base.select(
         F.col("n_people").cast("long").alias("n_people"),
-        "median_worth_b",
+        exact_quantiles(table, [], "finalWorth", {"median": 0.5}).scalar().alias("median_worth_b"),
         "self_made_pct",
         conc.select("gini").scalar().alias("gini"),
         conc.select("top_share_pct").scalar().alias("top_share_pct"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from opulens.operators.cleaning import clean_profiles, impute_group_median
 from opulens.operators.cluster_quality import davies_bouldin, silhouette
 from opulens.operators.encoding import CategoryEncoder, CategoryEncoderModel
 from opulens.operators.features import rescale
+from opulens.operators.lookup import join_groups
 from opulens.operators.ordered import with_prefix
 from opulens.operators.scaling import PopulationScaler
 
@@ -358,3 +360,43 @@ def test_levene_and_box_statistics_with_repeated_values(spark):
     assert (box["a"].q1, box["a"].median, box["a"].q3) == (1.0, 1.5, 4.25)
     assert (box["a"].lower_whisker, box["a"].upper_whisker, box["a"].n_outliers) == (1.0, 5.0, 1)
     assert (box["b"].lower_whisker, box["b"].upper_whisker, box["b"].n_outliers) == (3.0, 8.0, 0)
+
+
+def test_silhouette_of_many_points(spark):
+    rng = np.random.default_rng(3)
+    # Made-up points: three overlapping clouds, with one point repeated 600 times.
+    clouds = [rng.normal(centre, 1.0, (1700, 2)) for centre in ((0, 0), (3, 1), (1, 4))]
+    clouds.append(np.repeat([[0.5, 0.5]], 600, axis=0))
+    x, cluster = np.concatenate(clouds), np.repeat([0, 1, 2, 0], [1700, 1700, 1700, 600])
+    sums = np.zeros((len(x), 3))
+    for c in range(3):
+        for at in range(0, len(x), 500):
+            sums[at : at + 500, c] = np.sqrt(((x[at : at + 500, None] - x[None, cluster == c]) ** 2).sum(axis=2)).sum(axis=1)
+    n, rows = np.bincount(cluster), np.arange(len(x))
+    inside = sums[rows, cluster] / (n[cluster] - 1)
+    means = sums / n
+    means[rows, cluster] = np.inf
+    outside = means.min(axis=1)
+    exact = float(((outside - inside) / np.maximum(inside, outside)).mean())
+
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, cluster)], "x double, y double, c int")
+    estimate = silhouette(df, [], "c", ["x", "y"]).first().silhouette
+    assert abs(estimate - exact) < 0.02
+    assert math.isclose(silhouette(df.repartition(5), [], "c", ["x", "y"]).first().silhouette, estimate, rel_tol=1e-12)
+    assert math.isclose(silhouette(df, [], "c", ["x", "y"], error=1 / 80).first().silhouette, exact, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_groups_join_alike_by_broadcast_and_by_salt(spark, how):
+    rows = spark.createDataFrame([("a", i) for i in range(300)] + [("b", 1), ("b", 1), ("z", 2), (None, 3)], "g string, n int")
+    groups = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 3.0)], "g string, v double")
+    key = lambda r: (r.g or "", r.n)
+    small, salted = (sorted(join_groups(rows, groups, ["g"], how, limit=n).collect(), key=key) for n in (1 << 20, 0))
+    assert small == salted and len(small) == (302 if how == "inner" else 304)
+
+
+def test_missing_profile_lists_only_columns_with_nulls(spark):
+    df = spark.createDataFrame([(1, "a", None), (2, None, None), (3, "a", None)], "n int, s string, v double")
+    got = {r.column_name: (r.null_count, r.distinct_count) for r in dist.missing_profile(df).collect()}
+    assert got == {"s": (1, 1), "v": (3, 0)}
+    assert dist.missing_profile(df.select("n")).count() == 0
