@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from opulens.operators.boosting import BoostSettings, best_round, fit_boosted, predict_probability, predict_value, reject_leakage
 from opulens.operators.scoring import score_features
-from opulens.operators.segments import fit_segments, principal_components
+from opulens.operators.segments import best_cluster_count, fit_segments, principal_components
 from opulens.operators.splits import assign_folds, assign_split
 from opulens.operators.treeshap import brute_force_shapley, ensemble_shap, read_trees
+from opulens.operators.tuning import SearchSpace
 from opulens.plans.profiles import profile_features
+from opulens.plans.training import coded_splits, search_settings
 
 
 @pytest.fixture(scope="module")
@@ -186,3 +188,14 @@ def test_known_flag_replaces_the_prediction(spark):
         used = r.self_made.prediction if r.flag is None else r.flag
         assert r.worth.selfMade_used == r.selfMade == used
         assert (r.worth.log_worth_predicted > 5.5) == (used == 1)
+
+
+def test_settings_search_stays_in_its_ranges_and_repeats(spark, small_dir):
+    coded, _ = coded_splits(spark, small_dir)
+    space = SearchSpace(max_iter=(2, 4), max_depth=(1, 2))
+    first, again = (search_settings("regressor", coded, space, trials=2, folds=2) for _ in range(2))
+    assert first == again and 2 <= first.max_iter <= 4 and 1 <= first.max_depth <= 2
+
+
+def test_best_cluster_count():
+    assert best_cluster_count([(2, 9.0, 0.3), (3, 5.0, 0.4), (4, 3.0, 0.4), (5, 1.0, None)]) == 3
