@@ -1,7 +1,11 @@
 """A log-bilinear language model that scores whole documents.
 
-Words fall into CLASSES by how they begin.  The neural part predicts a word's
-class from the classes of the two words before it: their vectors, each through
+After each word, two distributions are mixed.  The first compares the word's own
+context vector with the target vectors of all words (``word_vectors``).  It
+weighs the more, the better the training texts show what follows the word.
+
+The second helps where they show little.  Words fall into CLASSES by how they
+begin.  It predicts a word's class from the classes of the two words before it: their vectors, each through
 the matrix of its position, add up to a prediction, which is compared with the
 vector of every class.  It is trained with noise-contrastive estimation on the
 class triples of all training documents.  Since there are only CLASSES**2
@@ -22,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opulens.llm.word_vectors import DIMENSIONS as WORD_DIMENSIONS
+from opulens.llm.word_vectors import END_ID, PAIRS_SCHEMA, learn_vectors, pair_rows
 from opulens.sources.storage import write_job_table
 
 CLASSES, END = 32, 0
@@ -87,9 +93,10 @@ def _contexts(classes: np.ndarray) -> np.ndarray:
     return (before[:-2] * CLASSES + before[1:-1]) * CLASSES + classes
 
 
-def _count(table: pa.Table) -> pa.Table:
+def _count(table: pa.Table, parts: int = 0) -> pa.Table:
     """A block's words with their training counts, 0 for those only seen
-    elsewhere, and (without a word) its class triples with theirs."""
+    elsewhere, and (without a word) its class triples with theirs.  With
+    ``parts``, also its neighbouring words, packed for so many tasks."""
     types: dict[bytes, int] = {}
     taught = [np.zeros(0, np.int64)]
     for text, learn in zip(table["text"], table["learn"]):
@@ -108,12 +115,26 @@ def _count(table: pa.Table) -> pa.Table:
     triple[second] = END * CLASSES**2 + classes[second - 1] * CLASSES + classes[second]
     triples = np.bincount(triple, minlength=CLASSES**3)
     found = np.flatnonzero(triples)
-    return pa.table({
-        "block": pa.array(np.full(len(types) + len(found), table["block"][0].as_py() if table.num_rows else 0), pa.int64()),
+    block = table["block"][0].as_py() if table.num_rows else 0
+    counted = pa.table({
+        "block": pa.array(np.full(len(types) + len(found), block), pa.int64()),
         "word": pa.array([*types, *[None] * len(found)], pa.binary()),
         "triple": pa.array(np.r_[np.full(len(types), -1), found], pa.int64()),
         "n": pa.array(np.r_[counts, triples[found]], pa.int64()),
     })
+    if not parts:
+        return counted
+    names = [*counted.column_names, "part", "pairs"]
+    return pa.concat_tables([counted, pair_rows(tokens, list(types), parts, block)], promote_options="default").select(names)
+
+
+def _matrix(column: pa.ChunkedArray, last: list | None, size: int) -> np.ndarray:
+    """Vectors as rows, the one of END last; missing ones are zero."""
+    out = np.zeros((len(column) + 1, size), np.float32)
+    out[:-1][column.is_valid().to_numpy()] = column.drop_null().combine_chunks().flatten().to_numpy().reshape(-1, size)
+    if last is not None:
+        out[-1] = last
+    return out
 
 
 def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,7 +153,7 @@ def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "
         F.pmod(F.xxhash64(F.col(key), F.crc32(body)), F.lit(blocks)).cast("long").alias("block"), F.col(key).alias("key"),
         body.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"),
     )
-    counted = write_job_table(docs.select("block", "text", "learn").groupBy("block").applyInArrow(_count, "block long, word binary, triple long, n long"), "word_counts")
+    counted = write_job_table(docs.select("block", "text", "learn").groupBy("block").applyInArrow(lambda t: _count(t, blocks), f"block long, word binary, triple long, n long, {PAIRS_SCHEMA}"), "word_counts")
 
     triples = counted.where("triple >= 0").groupBy("triple").agg(F.sum("n").alias("n")).orderBy("triple").toPandas()
     log_p = class_log_probabilities(triples["triple"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)) / np.log(10)
@@ -144,7 +165,18 @@ def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "
     within = np.full(CLASSES, SMOOTHING)
     for r in per_class:
         within[r["k"]] = r["n"] + SMOOTHING * (r["v"] + 1)
-    within, base = np.log10(within), np.log10(total + SMOOTHING * (distinct + 1))
+    mass = total + SMOOTHING * (distinct + 1)
+    within, base = np.log10(within), np.log10(mass)
+    vocabulary = words.withColumn("id", F.xxhash64("word"))
+    end = None
+    if total:
+        vectors = learn_vectors(counted.where("part IS NOT NULL").select("part", "pairs"), words, ends, blocks, SMOOTHING, mass)
+        vocabulary = vocabulary.join(vectors, "id", "left")
+        end = vectors.where(F.col("id") == END_ID).first()
+    else:
+        empty = F.lit(None).cast("array<float>")
+        vocabulary = vocabulary.withColumns({"target": empty, "context": empty, "norm": F.lit(1.0), "trust": F.lit(0.0)})
+    of_end = {c: end[c] if end else None for c in ("target", "context", "norm", "trust")}
 
     def score(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
         types = {w: i for i, w in enumerate(vocabulary["word"].to_pylist())}
@@ -152,20 +184,23 @@ def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "
         classes = np.array([*map(word_class, types), END], np.int64)
         weight = np.log10(count + SMOOTHING)
         inside = np.where(classes == END, 0.0, weight - within[classes])
+        target, context = (_matrix(vocabulary[c], of_end[c], d) for c, d in (("target", WORD_DIMENSIONS + 1), ("context", WORD_DIMENSIONS)))
+        norm, trust = (np.array([*vocabulary[c].fill_null(v).to_numpy(), v if of_end[c] is None else of_end[c]]) for c, v in (("norm", 1.0), ("trust", 0.0)))
         rows = []
         for body in docs["text"]:
             codes = np.array([*map(types.__getitem__, body.as_py().lower().split()), len(types)], np.int64)
-            rows.append((
-                len(codes), int((count[codes] > 0).sum()), float(weight[codes].sum() - len(codes) * base),
-                float(inside[codes].sum() + log_p.reshape(-1)[_contexts(classes[codes])].sum()),
-            ))
+            before = np.r_[len(types), codes[:-1]]
+            by_word = weight[codes] - base + (np.einsum("nd,nd->n", context[before], target[codes, :-1]) + target[codes, -1] - np.log(norm[before])) / np.log(10)
+            by_class = inside[codes] + log_p.reshape(-1)[_contexts(classes[codes])]
+            mixed = np.log10(trust[before] * 10 ** (by_word - by_class) + 1 - trust[before]) + by_class
+            rows.append((len(codes), int((count[codes] > 0).sum()), float(weight[codes].sum() - len(codes) * base), float(mixed.sum())))
         n, known, plain, model = zip(*rows) if rows else ((), (), (), ())
         return pa.table({
             "key": docs["key"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known, pa.int64()),
             "train_tokens": pa.array([total] * len(n), pa.int64()), "base_score": pa.array(plain, pa.float64()), "score": pa.array(model, pa.float64()),
         })
 
-    lookup = in_blocks.select("block", "word").join(words, "word").select("block", "word", "c")
+    lookup = in_blocks.select("block", "word").join(vocabulary, "word").select("block", "word", "c", "target", "context", "norm", "trust")
     schema = docs.select("key").withColumns({c: F.lit(0).cast("long") for c in ("n_tokens", "n_known", "train_tokens")} | {c: F.lit(0.0) for c in ("base_score", "score")}).schema
     scored = docs.drop("learn").groupBy("block").cogroup(lookup.groupBy("block")).applyInArrow(score, schema)
     return scored.withColumnRenamed("key", key)

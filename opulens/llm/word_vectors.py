@@ -1,0 +1,207 @@
+"""Vectors of single words, learned from the counts of all neighbouring words.
+
+Every word has a target vector with a bias, and a context vector.  Their product
+says how much more often than usual the one follows the other.  Both are trained
+by noise-contrastive estimation: first the target vectors, against fixed random
+context vectors drawn from the words' hashes, then the context vectors against
+the learned target vectors.  With one side fixed, every word of the other is a
+small convex problem of its own, so the words are dealt over the tasks.  A word
+with too many neighbours for one task is learned in several, and averaged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from opulens.sources.storage import write_job_table
+
+DIMENSIONS, NOISE_RATIO, STEPS, PRIOR = 16, 16.0, 6, 2.0
+#: About so many words stand for all: as noise in training, and in sums over the
+#: vocabulary.  Vectors are trained to avoid the noise, so it can't serve for both.
+NOISE_WORDS, SUMMED_WORDS = 128, 1024
+ROWS_AT_ONCE = 20_000
+
+PAIR = np.dtype([("before", "i8"), ("after", "i8"), ("n", "f4")])
+TARGET = np.dtype([("id", "i8"), ("n", "f4"), ("vector", "f4", DIMENSIONS + 1)])
+PAIRS_SCHEMA = "part long, pairs binary"
+
+
+def word_id(word: bytes) -> int:
+    """The same number as Spark's ``xxhash64``."""
+    value = xxhash.xxh64_intdigest(word, seed=42)
+    return value - (1 << 64) if value >> 63 else value
+
+
+#: The end of a text, which also stands before its first word.
+END_ID = word_id(b"")
+
+
+def _parts(ids: np.ndarray, parts: int, salt: int) -> np.ndarray:
+    """The task of each pair; words with a good part of a task's pairs are spread by ``salt``."""
+    _, place, rows = np.unique(ids, return_inverse=True, return_counts=True)
+    many = rows[place] > max(256, len(ids) / (4 * parts))
+    return ((ids >> 20) + np.where(many, salt, 0)) % parts
+
+
+def _merged(pairs: np.ndarray) -> np.ndarray:
+    """Equal pairs as one, ordered by the word after."""
+    pairs = pairs[np.lexsort((pairs["before"], pairs["after"]))]
+    if not len(pairs):
+        return pairs
+    first = np.flatnonzero(np.r_[True, (pairs["after"][1:] != pairs["after"][:-1]) | (pairs["before"][1:] != pairs["before"][:-1])])
+    out = pairs[first]
+    out["n"] = np.add.reduceat(pairs["n"], first)
+    return out
+
+
+def _split(pairs: np.ndarray, part: np.ndarray):
+    order = np.argsort(part, kind="stable")
+    values, starts = np.unique(part[order], return_index=True)
+    return zip(values.tolist(), np.split(pairs[order], starts[1:]))
+
+
+def pair_rows(tokens: np.ndarray, words: list[bytes], parts: int, block: int) -> pa.Table:
+    """Counts of neighbouring words, packed by task.  ``tokens`` are places in
+    ``words``, and -1 after every text."""
+    ids = np.array([*map(word_id, words), END_ID], np.int64)
+    size = len(ids)
+    found, n = np.unique((tokens % size) * size + np.r_[-1, tokens[:-1]][: len(tokens)] % size, return_counts=True)
+    pairs = np.empty(len(found), PAIR)
+    pairs["after"], pairs["before"], pairs["n"] = ids[found // size], ids[found % size], n
+    rows = [(k, p.tobytes()) for k, p in _split(pairs, _parts(pairs["after"], parts, block))]
+    return pa.table({"part": pa.array([k for k, _ in rows], pa.int64()), "pairs": pa.array([p for _, p in rows], pa.binary())})
+
+
+def _random_vectors(ids: np.ndarray) -> np.ndarray:
+    signs = (ids[:, None] >> np.arange(DIMENSIONS)) & 1
+    return np.c_[(2 * signs - 1) / DIMENSIONS**0.5, np.ones(len(ids))].astype(np.float32)
+
+
+def fit_vectors(owner, n, other, offset, noise, noise_offset, noise_share) -> np.ndarray:
+    """The vector of every owner, which tells its pairs from noise.
+
+    Pairs have an owner, a count, the other word's vector and an offset of the
+    score.  The noise words, with their shares, stand for pairs by chance."""
+    size, shift = int(owner.max()) + 1, np.float32(np.log(NOISE_RATIO))
+    # In coordinates in which the noise is alike in all directions, steps per coordinate converge.
+    spread = (noise * noise_share[:, None]).T @ noise + 1e-3 * np.eye(noise.shape[1])
+    even = np.linalg.inv(np.linalg.cholesky(spread)).astype(np.float32)
+    other, noise = other @ even.T, noise @ even.T
+    by_dimension = np.ascontiguousarray(other.T)
+    length = (by_dimension**2).sum(axis=0)
+    weight = (NOISE_RATIO * np.bincount(owner, n, size)).astype(np.float32)[:, None]
+    shared, squared = noise * noise_share[:, None], noise**2 * noise_share[:, None]
+    vectors = np.zeros((size, other.shape[1]), np.float32)
+    for _ in range(STEPS):
+        score = offset - shift
+        for d, x in enumerate(by_dimension):
+            score = score + vectors[:, d][owner] * x
+        real = 1 / (1 + np.exp(-np.clip(score, -60, 60)))
+        chance = 1 / (1 + np.exp(-np.clip(vectors @ noise.T + noise_offset - shift, -60, 60)))
+        up = n * (1 - real)
+        slope = -weight * (chance @ shared) - PRIOR * vectors
+        for d, x in enumerate(by_dimension):
+            slope[:, d] += np.bincount(owner, up * x, size)
+        bend = np.bincount(owner, up * real * length, size)[:, None] + 1.5 * weight * ((chance * (1 - chance)) @ squared) + PRIOR
+        vectors += np.clip(slope / bend, -1, 1).astype(np.float32)
+    return vectors @ even
+
+
+def _target_fit(parts: int, sample: np.ndarray, share: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    noise = _random_vectors(sample)
+
+    def fit(table: pa.Table) -> pa.Table:
+        pairs = _merged(np.concatenate([np.frombuffer(p.as_py(), PAIR) for p in table["pairs"]]))
+        ids, owner = np.unique(pairs["after"], return_inverse=True)
+        targets = np.empty(len(ids), TARGET)
+        targets["id"], targets["n"] = ids, np.bincount(owner, pairs["n"])
+        targets["vector"] = fit_vectors(owner, pairs["n"], _random_vectors(pairs["before"]), np.float32(0), noise, np.float32(0), share)
+        rows = []
+        for k, p in _split(pairs, _parts(pairs["before"], parts, table["part"][0].as_py())):
+            rows.append((k, p.tobytes(), targets[np.searchsorted(ids, np.unique(p["after"]))].tobytes()))
+        own = [None] * len(ids)
+        return pa.table({
+            "part": pa.array([*[r[0] for r in rows], *own], pa.int64()),
+            "pairs": pa.array([*[r[1] for r in rows], *own], pa.binary()),
+            "targets": pa.array([*[r[2] for r in rows], *own], pa.binary()),
+            "id": pa.array([*[None] * len(rows), *ids.tolist()], pa.int64()),
+            "n": pa.array([*[None] * len(rows), *targets["n"].tolist()], pa.float64()),
+            "vector": pa.array([*[None] * len(rows), *targets["vector"]], pa.list_(pa.float32())),
+        })
+
+    return fit
+
+
+def _context_fit(noise: np.ndarray, noise_share: np.ndarray, sample: np.ndarray, summed: np.ndarray, share: np.ndarray, usual: np.ndarray, smoothing: float, total: float) -> Callable[[pa.Table], pa.Table]:
+    order = np.argsort(sample)
+
+    def fit(table: pa.Table) -> pa.Table:
+        pairs = _merged(np.concatenate([np.frombuffer(p.as_py(), PAIR) for p in table["pairs"]]))
+        found = np.concatenate([np.frombuffer(t.as_py(), TARGET) for t in table["targets"]])
+        # A target word learned in several tasks has several vectors.
+        words, place = np.unique(found["id"], return_inverse=True)
+        n = np.bincount(place, found["n"])
+        vectors = np.stack([np.bincount(place, found["n"] * found["vector"][:, d]) / n for d in range(DIMENSIONS + 1)], axis=1).astype(np.float32)
+        after = np.searchsorted(words, pairs["after"])
+        ids, owner = np.unique(pairs["before"], return_inverse=True)
+        flat = lambda v: np.c_[v[:, :-1], np.ones(len(v), np.float32)]
+        contexts = fit_vectors(owner, pairs["n"], flat(vectors)[after], vectors[after, -1], flat(noise), noise[:, -1], noise_share)[:, :-1]
+        # What all words' scores add up to: exactly for words seen to follow, by the sample for others.
+        chance = (n + smoothing) / total
+        at = order[np.minimum(np.searchsorted(sample, words, sorter=order), len(sample) - 1)]
+        chance = np.where(sample[at] == words, usual[at] - share[at], chance)
+        score = np.exp((contexts[owner] * vectors[after, :-1]).sum(axis=1) + vectors[after, -1])
+        others = [np.exp(contexts[i : i + ROWS_AT_ONCE] @ summed[:, :-1].T + summed[:, -1]) @ share for i in range(0, len(ids), ROWS_AT_ONCE)]
+        return pa.table({
+            "id": ids, "n": np.bincount(owner, pairs["n"]), "followers": np.bincount(owner).astype(np.float64),
+            "seen": np.bincount(owner, chance[after] * score),
+            "others": np.concatenate(others).astype(np.float64),
+            "vector": pa.array(list(contexts), pa.list_(pa.float32())),
+        })
+
+    return fit
+
+
+def _average(size: int) -> Column:
+    return F.array(*[(F.sum(F.col("vector")[d] * F.col("n")) / F.sum("n")).cast("float") for d in range(size)])
+
+
+def learn_vectors(pairs: DataFrame, words: DataFrame, ends: int, parts: int, smoothing: float, total: float) -> DataFrame:
+    """Per word id: ``target`` (vector and bias), ``context``, ``norm`` (what the
+    scores after this word add up to) and ``trust``, the share of the learned
+    distribution after this word: it falls with the variety of what follows.
+
+    ``words`` has the count ``c`` of each ``word``; ``total`` is the sum of all
+    counts, each with ``smoothing``."""
+    def draw(size: int, purpose: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, usual probabilities and shares.  Frequent words are all drawn; of
+        the others, each stands for many."""
+        chance = F.least(F.lit(1.0), F.col("c") * size / total)
+        luck = F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "word"), 11) / F.lit(float(1 << 53))
+        drawn = words.where("c > 0").where(luck < chance).select(F.xxhash64("word").alias("id"), "c", chance.alias("p")).orderBy("id").collect()
+        usual = np.array([ends + smoothing, *[r["c"] + smoothing for r in drawn]]) / total
+        return np.array([END_ID, *[r["id"] for r in drawn]], np.int64), usual, (usual / np.array([1.0, *[r["p"] for r in drawn]])).astype(np.float32)
+
+    noise, _, noise_share = draw(NOISE_WORDS, "noise")
+    summed, usual, share = draw(SUMMED_WORDS, "sum")
+
+    schema = "part long, pairs binary, targets binary, id long, n double, vector array<float>"
+    learned = write_job_table(pairs.groupBy("part").applyInArrow(_target_fit(parts, noise, noise_share), schema), "target_vectors")
+    targets = learned.where("id IS NOT NULL").groupBy("id").agg(_average(DIMENSIONS + 1).alias("target"))
+    known = {r["id"]: r["target"] for r in targets.where(F.col("id").isin([*noise.tolist(), *summed.tolist()])).collect()}
+    noise_vectors, summed_vectors = (np.array([known[i] for i in ids.tolist()], np.float32) for ids in (noise, summed))
+
+    schema = "id long, n double, followers double, seen double, others double, vector array<float>"
+    fit = _context_fit(noise_vectors, noise_share, summed, summed_vectors, share, usual, smoothing, total)
+    contexts = learned.where("part IS NOT NULL").select("part", "pairs", "targets").groupBy("part").applyInArrow(fit, schema)
+    norm = F.sum("seen") + F.sum(F.col("others") * F.col("n")) / F.sum("n")
+    contexts = contexts.groupBy("id").agg(
+        _average(DIMENSIONS).alias("context"), F.greatest(norm, F.lit(0.01)).alias("norm"), (F.sum("n") / (F.sum("n") + F.sum("followers"))).alias("trust")
+    )
+    return write_job_table(targets.join(contexts, "id", "full"), "word_vectors")

@@ -54,3 +54,16 @@ def test_block_counts():
         classes = [0, 0, *map(language_model.word_class, t.split()), 0]
         expected.update((a * CLASSES + b) * CLASSES + c for a, b, c in zip(classes, classes[1:], classes[2:]) if taught)
     assert {r["triple"]: r["n"] for r in got if not r["word"]} == expected
+
+
+def test_word_order_within_a_class(spark):
+    # Made-up texts: all words begin alike, so only their own vectors tell what follows.
+    words = [f"same{i}" for i in range(40)]
+    rng = random.Random(3)
+    starts = [rng.randrange(40) for _ in range(300)]
+    rows = [(i, " ".join(words[(s + j) % 40] for j in range(30))) for i, s in enumerate(starts)]
+    rows += [(1000, " ".join(words[:30])), (1001, " ".join(words[29::-1]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in score_texts(df, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()}
+    assert got[1000]["score"] > got[1000]["base_score"] + 0.3 * 31
+    assert got[1000]["score"] > got[1001]["score"] + 0.3 * 31
