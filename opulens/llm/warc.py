@@ -8,6 +8,7 @@ What lies between is reported as a gap, so that it can be quarantined.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -108,8 +109,11 @@ def _record(data: bytes, at: int) -> tuple[dict[bytes, bytes], bytes, int] | Non
     if data[end : end + 4] != LINE * 2:
         return None
     digest = headers.get(b"warc-block-digest", b"")
-    if digest.startswith(b"sha1:") and len(digest) == 45 and hashlib.sha1(block).hexdigest().encode() != digest[5:].lower():
-        return None
+    if digest.startswith(b"sha1:"):
+        given, found = digest[5:].upper(), hashlib.sha1(block).digest()
+        # Archives give digests in hexadecimal or in base32 form.
+        if given != {40: found.hex().upper().encode(), 32: base64.b32encode(found)}.get(len(given), given):
+            return None
     return headers, block, end + 4
 
 

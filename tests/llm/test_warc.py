@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import os
@@ -44,3 +45,10 @@ def test_round_trip(spark, tmp_path):
         assert got[i]["payload"] == (None if i in (1, 2) else payload)
     write_archives(pages.limit(0), path + "-empty")
     assert read_archives(spark, path + "-empty").count() == 0
+
+
+def test_base32_digests():
+    body = b"some page"
+    sound = record(1, body).replace(hashlib.sha1(body).hexdigest().encode(), base64.b32encode(hashlib.sha1(body).digest()))
+    damaged = sound.replace(body, b"some cage")  # corrupted on purpose
+    assert [headers is not None for _, _, headers, _ in salvage(sound + damaged + sound)] == [True, False, True]
