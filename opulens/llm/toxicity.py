@@ -241,15 +241,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     """Fit a model to labelled documents.
 
     Of each label, the SAMPLE_PER_LABEL rows with the smallest hash of their id
-    are used, if their text has at most SAMPLE_BYTES bytes.  ``learn`` restricts
-    the labelled rows.  Labels other than 0 and 1, and rows without an id or
-    text, are left out."""
+    are used, among those whose text has at most SAMPLE_BYTES bytes.  ``learn``
+    restricts the labelled rows.  Labels other than 0 and 1, and rows without an
+    id or text, are left out.  Without any labelled document nothing is toxic;
+    if only one of the labels has usable documents, or none has, it's an error."""
     rows = labels.where(learn) if learn is not None else labels
-    rows = rows.select(F.col(doc).alias("id"), F.col(label).cast("int").alias("y")).where("id is not null")
-    chosen = {r["id"]: r["y"] for y in (0, 1) for r in rows.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_LABEL).collect()}
-    sample = docs.select(F.col(doc).alias("id"), F.col(text).cast("binary").alias("text")).where(F.col("id").isin(list(chosen)) & (F.octet_length("text") <= SAMPLE_BYTES))
-    texts = sorted((str(r["id"]), bytes(r["text"]), chosen[r["id"]]) for r in sample.collect())
-    return ToxicityModel().fit([t for _, t, _ in texts], [y for *_, y in texts])
+    rows = rows.select(F.col(doc).alias("id"), F.col(label).cast("int").alias("y")).where("id is not null and y in (0, 1)")
+    texts = docs.select(F.col(doc).alias("id"), F.col(text).cast("binary").alias("text")).where("text is not null")
+    short = texts.where(F.octet_length("text") <= SAMPLE_BYTES)
+    usable = rows.join(short.select("id"), "id", "left_semi")
+    chosen = {r["id"]: r["y"] for y in (0, 1) for r in usable.where(F.col("y") == y).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_LABEL).collect()}
+    if len(set(chosen.values())) < 2 and not rows.join(texts.select("id"), "id", "left_semi").isEmpty():
+        raise ValueError(f"toxic and clean labelled documents of at most {SAMPLE_BYTES} bytes are needed, found only labels {sorted(set(chosen.values()))}")
+    sample = sorted((str(r["id"]), bytes(r["text"]), chosen[r["id"]]) for r in short.where(F.col("id").isin(list(chosen))).collect())
+    return ToxicityModel().fit([t for _, t, _ in sample], [y for *_, y in sample])
 
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict]:

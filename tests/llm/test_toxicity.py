@@ -6,6 +6,8 @@ import itertools
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from opulens.llm import toxicity
 from opulens.llm.toxicity import ToxicityModel, chain, score_toxicity, train_toxicity
@@ -61,3 +63,18 @@ def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r["toxicity"] for r in score_toxicity(docs, model).collect()] == [0.0]
     assert ToxicityModel().mark([b""])[1] == [0]
+
+
+def test_long_documents_are_replaced_or_reported(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_LABEL", 20)
+    rng = random.Random(5)
+    # Made-up documents; two thirds are too long to learn from.
+    rows = [(i, made_up(rng, i % 2 == 0) + " fine" * (2_000 if i % 3 else 0), int(i % 2 == 0)) for i in range(240)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    learned = []
+    monkeypatch.setattr(ToxicityModel, "fit", lambda self, texts, labels: learned.extend(labels) or self)
+    train_toxicity(docs, labels)
+    assert (learned.count(0), learned.count(1)) == (20, 20)
+    with pytest.raises(ValueError, match="labelled documents"):
+        train_toxicity(docs, labels, F.expr("toxic = 0 or doc_id % 3 > 0"))
