@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opulens.llm.bpe import encode_texts
+from opulens.llm.html_text import extract_text, train_extractor
 from opulens.llm.language_model import score_texts
 from opulens.llm.mixing import mix_sources, tokens_of
 from opulens.llm.sharding import assign_shards, shard_of
@@ -105,3 +106,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(table(spark, data_dir, "pages"), path)
     found = read_archives(spark, path, payloads=False).where("kind <> 'gap'")
     return found.select(page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), page_of("refers_to").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = extract_text(pages, train_extractor(spark))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
