@@ -145,8 +145,17 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
+def _shared_encoder(values: dict) -> Encoder:
+    """The encoder with these values, made once per Python worker."""
+    if "encoder" not in values:
+        coder = Encoder.__new__(Encoder)
+        coder.__setstate__(values["state"])
+        values["encoder"] = coder
+    return values["encoder"]
+
+
 def _code(batches: Iterable[pa.RecordBatch], encoder) -> Iterator[pa.RecordBatch]:
-    coder = encoder.value
+    coder = _shared_encoder(encoder.value)
     for large in batches:
         for at in range(0, large.num_rows, ROWS_PER_BATCH):
             batch = large.slice(at, ROWS_PER_BATCH)
@@ -164,7 +173,8 @@ def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", keep: list[
     columns named like an added one are dropped.  ``vocabulary`` is a rank file
     that the session can read.  Special tokens are ordinary text."""
     spark = df.sparkSession
-    encoder = spark.sparkContext.broadcast(Encoder(read_ranks(spark, vocabulary), pattern))
+    # Plain values travel to the executors, which need not know the class.
+    encoder = spark.sparkContext.broadcast({"state": Encoder(read_ranks(spark, vocabulary), pattern).__getstate__()})
     added = ("n_tokens", "ids", "decoded")
     kept = [c for c in (keep if keep is not None else [c for c in df.columns if c != text]) if c not in added]
     rows = df.select(*kept, F.col(text).alias("__text"))

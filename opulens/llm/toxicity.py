@@ -292,10 +292,12 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep
     spans = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end")))
     schema = rows.drop("__text").withColumns({"toxicity": F.lit(0.0), "toxic_spans": spans}).schema
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    # Plain values travel to the executors, which need not know the class.
+    shared = df.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = ToxicityModel()
+        vars(model).update(shared.value)
         for batch in batches:
             for at, end in portions(batch.column(len(kept))):
                 part = batch.slice(at, end - at)
