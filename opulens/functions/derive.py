@@ -70,3 +70,9 @@ def segment_name(cluster: Column | str) -> Column:
     names = F.array(*[F.lit(n) for n in SEGMENT_NAMES])
     by_position = F.when((c >= 0) & (c < len(SEGMENT_NAMES)), F.try_element_at(names, c.cast("int") + 1))
     return F.coalesce(by_position, F.concat(F.lit("Wealth Segment "), c.cast("string")))
+
+
+def utc_month(instant: Column) -> Column:
+    """First day of an instant's calendar month in UTC, whatever the session's
+    time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int")), "month")

@@ -9,9 +9,12 @@ one row per group, never gathered to the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opulens.operators.lookup import join_groups
 from opulens.operators.ordered import counted_quantiles, exact_quantiles, value_counts
@@ -196,30 +199,53 @@ def pairwise_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
     return _stack(one, structs)
 
 
+def _as_text(field: T.StructField) -> Column:
+    """A column's values as text that differs where the values do."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return F.when(c.isNotNull(), F.to_json(F.struct(c)))
+    if isinstance(field.dataType, T.BinaryType):
+        return F.hex(c)
+    if isinstance(field.dataType, T.TimestampType):
+        return F.unix_micros(c).cast("string")
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return (c + 0.0).cast("string")  # a negative zero equals zero
+    return c.cast("string")
+
+
+def _distinct_in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and column: the distinct values, and the number of nulls."""
+    for batch in batches:
+        for i, column in enumerate(batch.columns):
+            values = column.drop_null().unique()
+            texts = pa.concat_arrays([values, pa.nulls(1, values.type)])
+            n = len(texts)
+            counts = pa.array([0] * (n - 1) + [column.null_count], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([i] * n, pa.int32()), texts, counts], names=["i", "v", "nulls"])
+
+
 def missing_profile(df: DataFrame) -> DataFrame:
     """Per column with nulls (rounded null % above 0): null_count, null_pct
-    (2 dp, half-to-even), Spark SQL type name and exact distinct non-null count."""
+    (2 dp, half-to-even), Spark SQL type name and exact distinct non-null count.
+
+    Every batch of rows is reduced to the distinct values of each column before
+    they are stacked into (column, value) rows, so no row is copied per column.
+    Only columns with nulls take part."""
     nulls = df.agg(F.count(F.lit(1)), *[F.count_if(F.col(f"`{f.name}`").isNull()) for f in df.schema.fields]).first()
-    # Distinct values are only counted where the result shows them.
     fields = [f for f, n in zip(df.schema.fields, nulls[1:]) if n]
     if not fields:
         return df.sparkSession.createDataFrame([], "column_name string, null_count long, null_pct double, data_type string, distinct_count long")
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"nn{i}"), F.count_distinct(c).alias(f"nd{i}")]
-    one = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"nn{i}").cast("long").alias("null_count"),
-            F.bround(100.0 * F.col(f"nn{i}") / F.col("__rows"), 2).alias("null_pct"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"nd{i}").cast("long").alias("distinct_count"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return _stack(one, structs).where(F.col("null_pct") > 0)
+    texts = df.select(*[_as_text(f).alias(f"c{i}") for i, f in enumerate(fields)])
+    stacked = texts.mapInArrow(_distinct_in_batches, "i int, v string, nulls long")
+    counts = stacked.groupBy("i", "v").agg(F.sum("nulls").alias("nulls")).groupBy("i").agg(F.sum("nulls").alias("nulls"), F.count("v").alias("values"))
+    pick = lambda values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col("i") + 1)
+    return counts.select(
+        pick([f.name for f in fields]).alias("column_name"),
+        F.col("nulls").alias("null_count"),
+        F.bround(100.0 * F.col("nulls") / F.lit(nulls[0]), 2).alias("null_pct"),
+        pick([f.dataType.simpleString() for f in fields]).alias("data_type"),
+        F.col("values").alias("distinct_count"),
+    ).where("null_pct > 0")
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:

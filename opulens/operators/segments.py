@@ -1,10 +1,10 @@
 """Wealth segments: k-means on standardized features, and their 2-D map.
 
-``fit_segments`` runs MLlib's k-means from several seeded starts and keeps the
-start with the lowest within-segment sum of squares.  Segment ids are then
-renumbered by ascending mean log worth of their members, so that id order
-follows wealth.  The fitted state (scaler, centroids, renumbering) is small
-and is saved as one folder for scoring.
+``fit_segments`` takes the best of several k-means starts, all of which run
+over one pass of the points per iteration (``operators.lloyd``).  Segment ids
+are then numbered by ascending mean log worth of their members, so that id order
+follows wealth.  The fitted state (scaler and centroids) is small and is saved
+as one folder for scoring.
 
 ``principal_components`` builds the covariance matrix of the standardized
 features with one distributed aggregation (d*(d+1)/2 covariances) and takes
@@ -16,74 +16,52 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opulens.operators.boosting import stable_layout
 from opulens.operators.cluster_quality import silhouette
+from opulens.operators.lloyd import Run, run_together
 from opulens.operators.ordered import exact_quantiles
 from opulens.operators.scaling import PopulationScaler, PopulationScalerModel
+from opulens.sources.storage import materialize
 
-FEATURES = "__seg_features"
+
+def _nearest(coords: list[str], centers: list[list[float]]) -> Column:
+    """The nearest centroid as (squared distance, id), the lowest id on ties."""
+    point = F.array(*coords)
+    square = lambda center: F.aggregate(F.zip_with(point, center, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, v: total + v)
+    all_centers = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centers])
+    return F.array_min(F.transform(all_centers, lambda center, i: F.struct(square(center).alias("square"), i.alias("id"))))
 
 
 class Segmenter:
-    """A fitted segmentation: population scaler, k-means centroids and the
-    renumbering of raw k-means ids to wealth-ordered ids."""
+    """A fitted segmentation: a population scaler, and centroids in scaled space
+    in the order of their ids."""
 
-    def __init__(self, inputs: list[str], scaler: PopulationScalerModel, kmeans: KMeansModel | None, order: list[int], cost: float):
+    def __init__(self, inputs: list[str], scaler: PopulationScalerModel, centers: list[list[float]], cost: float):
         self.inputs = inputs
         self.scaler = scaler
-        self.kmeans = kmeans
-        self.order = order  # order[raw id] = renumbered id
+        self.centers = centers
         self.cost = cost
 
     @property
     def k(self) -> int:
-        return len(self.order)
-
-    def centers(self) -> list[list[float]]:
-        """Centroids in scaled space, indexed by renumbered id."""
-        raw = [list(map(float, c)) for c in self.kmeans.clusterCenters()]
-        out = [None] * len(raw)
-        for r, new in enumerate(self.order):
-            out[new] = raw[r]
-        return out
-
-    def scaled(self, df: DataFrame) -> DataFrame:
-        z = [f"__z_{c}" for c in self.inputs]
-        scaler = self.scaler.copy({self.scaler.outputCols: z})
-        out = scaler.transform(df)
-        return VectorAssembler(inputCols=z, outputCol=FEATURES).transform(out).drop(*z)
+        return len(self.centers)
 
     def assign(self, df: DataFrame, cluster: str = "cluster", distance: str | None = "distance") -> DataFrame:
-        """Nearest centroid after the fitted scaling, as a renumbered id, and
-        optionally the Euclidean distance to it (scaled space)."""
-        pred = self.kmeans.copy({self.kmeans.featuresCol: FEATURES, self.kmeans.predictionCol: "__raw"})
-        out = pred.transform(self.scaled(df))
-        mapping = F.array(*[F.lit(i) for i in self.order])
-        out = out.withColumn(cluster, F.element_at(mapping, F.col("__raw") + 1).cast("int"))
-        if distance:
-            centers = F.array(*[F.array(*[F.lit(v) for v in c]) for c in self.centers()])
-            x = vector_to_array(F.col(FEATURES))
-            c = F.element_at(centers, F.col(cluster) + 1)
-            sq = F.aggregate(
-                F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
-            )
-            out = out.withColumn(distance, F.sqrt(sq))
-        return out.drop("__raw", FEATURES)
+        """Nearest centroid after the fitted scaling, and optionally the Euclidean
+        distance to it (scaled space).  Both are null where an input is."""
+        z = [f"__z_{c}" for c in self.inputs]
+        out = self.scaler.copy({self.scaler.outputCols: z}).transform(df)
+        near = F.col("__near")
+        added = {cluster: F.when(near["square"].isNotNull(), near["id"])} | ({distance: F.sqrt(near["square"])} if distance else {})
+        return out.withColumn("__near", _nearest(z, self.centers)).withColumns(added).drop("__near", *z)
 
     def save(self, path: str, spark: SparkSession | None = None) -> None:
         self.scaler.write().save(os.path.join(path, "scaler"))
-        self.kmeans.write().save(os.path.join(path, "kmeans"))
-        meta = {"inputs": self.inputs, "order": self.order, "cost": self.cost}
+        meta = {"inputs": self.inputs, "centers": self.centers, "cost": self.cost}
         spark = spark or SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         spark.createDataFrame([(json.dumps(meta),)], "json string").write.text(os.path.join(path, "segments"))
 
@@ -91,74 +69,33 @@ class Segmenter:
     def load(cls, spark, path: str) -> "Segmenter":
         meta = json.loads(spark.read.text(os.path.join(path, "segments")).first()[0])
         scaler = PopulationScalerModel.read().session(spark).load(os.path.join(path, "scaler"))
-        kmeans = KMeansModel.load(os.path.join(path, "kmeans"))
-        return cls(meta["inputs"], scaler, kmeans, meta["order"], meta["cost"])
-
+        return cls(meta["inputs"], scaler, meta["centers"], meta["cost"])
 
-def _best_of_starts(data: DataFrame, k: int, starts: int, seed: int, max_iter: int, parallelism: int) -> KMeansModel:
-    def fit(i: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol=FEATURES, predictionCol="__raw").fit(data)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        models = list(pool.map(fit, range(starts)))
-    costs = [m.summary.trainingCost for m in models]
-    return models[int(np.argmin(costs))]
-
-
-def prepare_points(df: DataFrame, inputs: list[str], order_by: str = "log_worth") -> tuple[PopulationScalerModel, DataFrame]:
-    """Fit the scaler on the rows with all inputs present and cache their
-    scaled feature vectors (with ``order_by``) for any number of k-means fits."""
+def _best_runs(df: DataFrame, inputs: list[str], counts: Iterable[int], keep: list[str], starts: int, seed: int, max_iter: int) -> tuple[PopulationScalerModel, DataFrame, dict[int, Run]]:
+    """The scaler, the scaled points (``__z_*`` and ``keep``), and for each k the
+    start with the lowest cost."""
     rows = df.na.drop(subset=inputs)
     scaler = PopulationScaler(inputCols=inputs).fit(rows)
-    probe = Segmenter(inputs, scaler, None, [], 0.0)
-    # k-means|| samples by partition, so a content-defined layout makes the
-    # starts, and hence the segments, reproducible.
-    placed = stable_layout(rows.select(*dict.fromkeys([*inputs, order_by])))
-    data = probe.scaled(placed).select(FEATURES, order_by).persist(StorageLevel.MEMORY_AND_DISK)
-    # Fill the cache once before the starts run concurrently over it.
-    data.count()
-    return scaler, data
-
-
-def fit_prepared(
-    scaler: PopulationScalerModel,
-    data: DataFrame,
-    inputs: list[str],
-    k: int,
-    *,
-    order_by: str = "log_worth",
-    starts: int = 10,
-    seed: int = 42,
-    max_iter: int = 300,
-    parallelism: int | None = None,
-) -> Segmenter:
-    """Best of ``starts`` seeded k-means starts on prepared points; segments
-    renumbered by ascending mean ``order_by``."""
-    best = _best_of_starts(data, k, starts, seed, max_iter, parallelism or starts)
-    means = best.transform(data).groupBy("__raw").agg(F.avg(order_by).alias("m")).collect()
-    ranked = sorted(means, key=lambda r: (r["m"], r["__raw"]))
-    order = [0] * k
-    for new, r in enumerate(ranked):
-        order[r["__raw"]] = new
-    return Segmenter(inputs, scaler, best, order, float(best.summary.trainingCost))
+    z = [f"__z_{c}" for c in inputs]
+    scaled = materialize(scaler.copy({scaler.outputCols: z}).transform(rows).select(*z, *keep))
+    runs = run_together(scaled, z, [Run(k, start) for k in counts for start in range(starts)], seed=seed, max_iter=max_iter)
+    return scaler, scaled, {k: min((r for r in runs if r.k == k), key=lambda r: r.cost) for k in {r.k for r in runs}}
 
 
 def score_cluster_counts(df: DataFrame, inputs: list[str], counts: Iterable[int], *, starts: int = 10, seed: int = 42, max_iter: int = 300) -> list[tuple[int, float, float | None]]:
-    """(k, inertia, silhouette) of the best k-means solution for each k."""
-    rows = df.na.drop(subset=inputs)
-    scaler, data = prepare_points(rows, inputs)
-    z = [f"__z_{c}" for c in inputs]
-    scaled = scaler.copy({scaler.outputCols: z})
+    """(k, inertia, silhouette) of the best k-means solution for each k.
 
-    def one(k: int) -> tuple[int, float, float | None]:
-        seg = fit_prepared(scaler, data, inputs, k, starts=starts, seed=seed, max_iter=max_iter, parallelism=2)
-        return k, seg.cost, silhouette(scaled.transform(seg.assign(rows, distance=None)), [], "cluster", z).select("silhouette").first()[0]
-
-    try:
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            return list(pool.map(one, counts))
-    finally:
-        data.unpersist()
+    All starts of all k run together, and one silhouette job scores the
+    solutions."""
+    _, scaled, best = _best_runs(df, inputs, counts, [], starts, seed, max_iter)
+    if any(run.centers is None for run in best.values()):
+        return [(k, 0.0, None) for k in sorted(best)]
+    z = scaled.columns
+    labels = [F.struct(F.lit(k).alias("k"), _nearest(z, run.centers.tolist())["id"].alias("cluster")) for k, run in best.items()]
+    labelled = scaled.select(*z, F.inline(F.array(*labels)))
+    scores = {r["k"]: r["silhouette"] for r in silhouette(labelled, ["k"], "cluster", z).collect()}
+    return [(k, best[k].cost, scores.get(k)) for k in sorted(best)]
 
 
 def best_cluster_count(scores: list[tuple[int, float, float | None]]) -> int:
@@ -175,17 +112,18 @@ def fit_segments(
     starts: int = 10,
     seed: int = 42,
     max_iter: int = 300,
-    parallelism: int | None = None,
 ) -> Segmenter:
     """Fit the scaler and k-means (best of ``starts`` seeded starts) on the rows
-    of ``df`` with all inputs present; renumber segments by ascending mean
-    ``order_by``."""
-    scaler, data = prepare_points(df, inputs, order_by)
-    try:
-        return fit_prepared(scaler, data, inputs, k, order_by=order_by, starts=starts, seed=seed,
-                            max_iter=max_iter, parallelism=parallelism)
-    finally:
-        data.unpersist()
+    of ``df`` with all inputs present; number segments by ascending mean
+    ``order_by``.  There are fewer than ``k`` where the points allow no more."""
+    scaler, scaled, best = _best_runs(df, inputs, [k], [order_by], starts, seed, max_iter)
+    if best[k].centers is None:
+        raise ValueError("no row has all inputs of the segmentation")
+    centers = best[k].centers.tolist()
+    z = [f"__z_{c}" for c in inputs]
+    means = scaled.groupBy(_nearest(z, centers)["id"].alias("c")).agg(F.avg(order_by).alias("m")).collect()
+    ranked = [r["c"] for r in sorted(means, key=lambda r: (r["m"] is None, r["m"], r["c"]))]
+    return Segmenter(inputs, scaler, [centers[c] for c in ranked], best[k].cost)
 
 
 def principal_components(df: DataFrame, cols: list[str], k: int = 2) -> tuple[DataFrame, list[list[float]], list[float]]:

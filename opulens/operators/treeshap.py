@@ -1,18 +1,18 @@
-"""Shapley attributions of tree-ensemble predictions (path-dependent TreeSHAP).
+"""Shapley attributions of tree-ensemble predictions (path-dependent).
 
 The ensemble's structure is read from the fitted model's saved Parquet data:
 per node its children, split feature and threshold, leaf value and cover (the
 training weight that reached it).  That is a model-sized object; it is
-broadcast once, and rows are explained partition by partition with
-``mapInPandas``.
-
-For each tree the attributions follow Algorithm 2 of Lundberg, Erion and Lee,
-"Consistent Individualized Feature Attribution for Tree Ensembles" (2018):
-features missing from a coalition are integrated out by each node's cover
-ratios, and the recursion tracks, along the current path, the share of every
-subset size.  The per-row sum of attributions plus the expected value equals
-the model output exactly.  ``brute_force_shapley`` computes the same
-quantities by enumerating coalitions, for testing.
+broadcast once, and rows are explained partition by partition.
+
+Features missing from a coalition are integrated out by each node's cover
+ratios (Lundberg, Erion and Lee, 2018).  For one leaf, a row's attributions
+then depend only on which of the path's features let the row pass.  So each leaf
+gets a table with the attributions of every such pattern, and a batch of rows is
+explained leaf by leaf: compare, form the pattern numbers, look them up.  The
+per-row sum of attributions plus the expected value equals the model output.
+``brute_force_shapley`` computes the same quantities by enumerating coalitions,
+for testing.
 """
 
 from __future__ import annotations
@@ -88,82 +88,72 @@ def read_trees(spark: SparkSession, model_path: str) -> list[Tree]:
     return trees
 
 
-def _extend(path: list, pz: float, po: float, pi: int) -> None:
-    depth = len(path)
-    path.append([pi, pz, po, 1.0 if depth == 0 else 0.0])
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = pz * path[i][3] * (depth - i) / (depth + 1)
-
-
-def _unwind(path: list, i: int) -> None:
-    depth = len(path) - 1
-    n = path[depth][3]
-    z, o = path[i][1], path[i][2]
-    for j in range(depth - 1, -1, -1):
-        if o != 0:
-            t = path[j][3]
-            path[j][3] = n * (depth + 1) / ((j + 1) * o)
-            n = t - path[j][3] * z * (depth - j) / (depth + 1)
-        else:
-            path[j][3] = path[j][3] * (depth + 1) / (z * (depth - j))
-    for j in range(i, depth):
-        path[j][0], path[j][1], path[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
-    path.pop()
-
-
-def _unwound_sum(path: list, i: int) -> float:
-    depth = len(path) - 1
-    z, o = path[i][1], path[i][2]
-    total = 0.0
-    if o != 0:
-        n = path[depth][3]
-        for j in range(depth - 1, -1, -1):
-            t = n * (depth + 1) / ((j + 1) * o)
-            total += t
-            n = path[j][3] - t * z * (depth - j) / (depth + 1)
-    else:
-        for j in range(depth - 1, -1, -1):
-            total += path[j][3] * (depth + 1) / (z * (depth - j))
-    return total
-
-
-def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray) -> None:
-    """Add one tree's attributions for the row ``x`` to ``phi``."""
-
-    def recurse(j: int, path: list, pz: float, po: float, pi: int) -> None:
-        path = [e[:] for e in path]
-        _extend(path, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(path)):
-                phi[path[i][0]] += _unwound_sum(path, i) * (path[i][2] - path[i][1]) * tree.value[j]
-            return
-        d = tree.feature[j]
-        if x[d] <= tree.threshold[j]:
-            hot, cold = tree.left[j], tree.right[j]
-        else:
-            hot, cold = tree.right[j], tree.left[j]
-        iz = io = 1.0
-        k = next((k for k in range(1, len(path)) if path[k][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            _unwind(path, k)
-        recurse(hot, path, iz * tree.cover[hot] / tree.cover[j], io, d)
-        recurse(cold, path, iz * tree.cover[cold] / tree.cover[j], 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
-
-
-def ensemble_shap(trees: list[Tree], x: np.ndarray, n_features: int, scale: float = 1.0) -> tuple[np.ndarray, float]:
-    """Attributions and expected value of ``scale * sum_t weight_t * tree_t``."""
-    phi = np.zeros(n_features)
-    base = 0.0
-    for t in trees:
-        part = np.zeros(n_features)
-        tree_shap(t, x, part)
-        phi += scale * t.weight * part
-        base += scale * t.weight * t.expected()
-    return phi, base
+@dataclass
+class Leaf:
+    """A leaf's conditions, one per feature on its path, as low < x <= high, and
+    the attributions of those features for each pattern of conditions met."""
+
+    features: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    table: np.ndarray
+
+
+def _pattern_table(missing: np.ndarray, value: float) -> np.ndarray:
+    """Shapley values for every pattern.  ``missing`` has the share of training
+    rows that pass each condition, which stands in for an absent feature."""
+    d = len(missing)
+    met = (np.arange(1 << d)[:, None] >> np.arange(d) & 1).astype(float)
+    out = np.zeros((1 << d, d))
+    for i in range(d):
+        # Coefficient s: the total weight of coalitions of s other features.
+        sizes = np.zeros((1 << d, d))
+        sizes[:, 0] = 1
+        for j in range(d):
+            if j != i:
+                sizes[:, 1:] = sizes[:, 1:] * missing[j] + sizes[:, :-1] * met[:, j, None]
+                sizes[:, 0] *= missing[j]
+        weights = [math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)]
+        out[:, i] = value * (met[:, i] - missing[i]) * (sizes @ weights)
+    return out
+
+
+def leaves_of(tree: Tree, scale: float = 1.0) -> list[Leaf]:
+    """The leaves that have a condition, their values times ``scale``."""
+    out = []
+    stack: list[tuple[int, dict[int, tuple[float, float, float]]]] = [(0, {})]
+    while stack:
+        node, path = stack.pop()
+        if tree.left[node] < 0:
+            if path:
+                low, high, missing = (np.array(v) for v in zip(*path.values()))
+                out.append(Leaf(np.array(list(path)), low, high, _pattern_table(missing, scale * tree.value[node])))
+            continue
+        feature, cut = int(tree.feature[node]), tree.threshold[node]
+        low, high, missing = path.get(feature, (-np.inf, np.inf, 1.0))
+        for child, bounds in ((tree.left[node], (low, min(high, cut))), (tree.right[node], (max(low, cut), high))):
+            stack.append((int(child), {**path, feature: (*bounds, missing * tree.cover[child] / tree.cover[node])}))
+    return out
+
+
+def explain_rows(leaves: list[Leaf], x: np.ndarray) -> np.ndarray:
+    """Attributions of each row of ``x`` to each of its columns."""
+    phi = np.zeros((x.shape[1], len(x)))
+    for leaf in leaves:
+        pattern = np.zeros(len(x), np.int64)
+        for i, feature in enumerate(leaf.features):
+            column = x[:, feature]
+            pattern |= ((column > leaf.low[i]) & (column <= leaf.high[i])).astype(np.int64) << i
+        for feature, attributed in zip(leaf.features, leaf.table.T):
+            phi[feature] += attributed[pattern]
+    return phi.T
+
+
+def ensemble_shap(trees: list[Tree], x: np.ndarray, scale: float = 1.0) -> tuple[np.ndarray, float]:
+    """Attributions of each row, and the expected value, of
+    ``scale * sum_t weight_t * tree_t``."""
+    leaves = [leaf for t in trees for leaf in leaves_of(t, scale * t.weight)]
+    return explain_rows(leaves, x), sum(scale * t.weight * t.expected() for t in trees)
 
 
 def _conditional(tree: Tree, x: np.ndarray, present: set, j: int = 0) -> float:
@@ -197,41 +187,21 @@ def brute_force_shapley(trees: list[Tree], x: np.ndarray, n_features: int, scale
 
 def shap_table(df: DataFrame, trees: list[Tree], features: list[str], keys: list[str], scale: float = 1.0) -> DataFrame:
     """One row per input row and feature: ``feature``, ``shap_value``,
-    ``base_value``.  The trees are broadcast; rows are explained per partition."""
-    spark = df.sparkSession
+    ``base_value``.  The trees are broadcast; each task explains its rows in
+    batches."""
     # Plain arrays travel to the executors; the trees are rebuilt inside the task.
-    shared = spark.sparkContext.broadcast([vars(t) for t in trees])
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("feature", T.StringType()),
-            T.StructField("shap_value", T.DoubleType()),
-            T.StructField("base_value", T.DoubleType()),
-        ]
-    )
-    n = len(features)
+    shared = df.sparkSession.sparkContext.broadcast([vars(t) for t in trees])
+    rows = df.select(*keys, *[F.col(f).cast("double").alias(f"__x{i}") for i, f in enumerate(features)])
+    schema = T.StructType([*[f for f in rows.schema.fields[: len(keys)]], T.StructField("__phi", T.ArrayType(T.DoubleType())), T.StructField("__base", T.DoubleType())])
 
     def explain(batches):
         ts = [Tree(**t) for t in shared.value]
+        leaves = [leaf for t in ts for leaf in leaves_of(t, scale * t.weight)]
+        base = sum(scale * t.weight * t.expected() for t in ts)
         for pdf in batches:
-            if pdf.empty:
-                continue
-            xs = pdf[features].to_numpy(dtype="float64")
-            out = {k: [] for k in keys}
-            out.update({"feature": [], "shap_value": [], "base_value": []})
-            for r in range(len(pdf)):
-                phi, base = ensemble_shap(ts, xs[r], n, scale)
-                for f in range(n):
-                    for k in keys:
-                        out[k].append(pdf[k].iloc[r])
-                    out["feature"].append(features[f])
-                    out["shap_value"].append(float(phi[f]))
-                    out["base_value"].append(base)
-            yield pd.DataFrame(out)
-
-    rows = df.select(*keys, *features)
-    # Explaining a row costs far more than moving it: use every core.
-    if rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        rows = rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows.mapInPandas(explain, schema)
+            phi = explain_rows(leaves, pdf.iloc[:, len(keys) :].to_numpy(dtype="float64"))
+            yield pdf.iloc[:, : len(keys)].assign(__phi=list(phi), __base=base)
+
+    explained = rows.mapInPandas(explain, schema)
+    named = F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col("__phi")[i].alias("shap_value")) for i, f in enumerate(features)]))
+    return explained.select(*keys, named, F.col("__base").alias("base_value"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opulens.functions.derive import SEGMENT_NAMES, probability_band, probability_pct, segment_name
+from opulens.functions.derive import SEGMENT_NAMES, probability_band, probability_pct, segment_name, utc_month
 from opulens.operators import metrics
 from opulens.operators.cluster_quality import davies_bouldin, silhouette, standardize_within
 from opulens.operators.segments import segment_profiles
@@ -376,7 +376,7 @@ GROUP BY m.model_version, m.month, c.cluster"""
 def segment_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of answers per segment, model version and month of the answer."""
     log = read_prediction_log(spark, data_dir)
-    counts = log.groupBy(VERSION, F.trunc("scored_at", "month").alias("month"), "cluster").agg(F.count(F.lit(1)).alias("n"))
+    counts = log.groupBy(VERSION, utc_month(F.col("scored_at")).alias("month"), "cluster").agg(F.count(F.lit(1)).alias("n"))
     months = counts.groupBy(VERSION, "month").agg(F.sum("n").alias("answers"))
     every = months.join(counts.select(VERSION, "cluster").distinct(), VERSION)
     filled = every.join(counts, [VERSION, "month", "cluster"], "left")

@@ -690,7 +690,7 @@ def wealth_to_gdp_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     people = current_entries(spark, data_dir).groupBy("edition", "country").agg(
         F.count(F.lit(1)).alias("n_people"), F.sum("finalWorth").alias("total_worth")
     )
-    gdp = F.regexp_replace("gdp_country", "[$,]", "").try_cast("double")
+    gdp = parse_decimal(F.regexp_replace("gdp_country", "[$,]", ""))
     ref = read_country_ref(spark, data_dir).select("country", gdp.alias("gdp_usd"), "population_country")
     return people.join(ref, "country").select(
         "edition", "country", "n_people", "total_worth", "gdp_usd",

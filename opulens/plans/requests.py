@@ -11,8 +11,8 @@ from opulens.operators.validation import rule_failures, validate_requests
 from opulens.functions.derive import log_worth, wealth_per_decade
 from opulens.plans.profiles import profile_features
 from opulens.plans.sql import strip_sql, with_features
-from opulens.sources.storage import new_output_path, write_table
-from opulens.sources.tables import read_country_ref, read_score_requests
+from opulens.sources.storage import new_output_path, write_job_table, write_table
+from opulens.sources.tables import read_country_ref, read_prediction_log, read_score_requests
 
 VALIDATED_COLUMNS = ["request_id", "client_id", "received_at", "finalWorth", "age", "category", "country", "gender"]
 ENCODED_COLUMNS = ["category", "country", "gender", "continent"]
@@ -117,3 +117,30 @@ def request_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.select(
         "request_id", "received_at", "finalWorth", "age", "log_worth", "wealth_per_decade", "continent", *CODE_COLUMNS
     )
+
+
+UNANSWERED_REQUESTS_SQL = f"""
+WITH ok AS (SELECT * FROM ({VALIDATE_SCORE_REQUESTS_SQL}) WHERE accepted)
+SELECT request_id, arg_min(client_id, received_at) AS client_id, min(received_at) AS received_at,
+  arg_min("finalWorth", received_at) AS "finalWorth", arg_min(age, received_at) AS age, arg_min(category, received_at) AS category,
+  arg_min(country, received_at) AS country, arg_min(gender, received_at) AS gender, CAST(count(DISTINCT received_at) AS BIGINT) AS n_attempts
+FROM ok WHERE request_id NOT IN (SELECT request_id FROM prediction_log) GROUP BY request_id"""
+
+
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests without any logged answer, as first received, with the
+    number of attempts.
+
+    Almost all requests were answered.  So the two large tables are compared by
+    request id alone, and whole requests are fetched only for the ids that are
+    left; that join is small enough for Spark to broadcast, or else to thin with
+    a runtime Bloom filter."""
+    accepted = validated_requests(spark, data_dir).where("accepted")
+    answered = read_prediction_log(spark, data_dir).select("request_id")
+    open_ids = write_job_table(accepted.select("request_id").join(answered, "request_id", "left_anti").distinct(), "unanswered_request_ids")
+    attempts = accepted.select(*VALIDATED_COLUMNS).join(open_ids, "request_id", "left_semi")
+    details = [c for c in VALIDATED_COLUMNS if c not in ("request_id", "received_at")]
+    first = attempts.groupBy("request_id").agg(
+        F.min("received_at").alias("received_at"), F.min_by(F.struct(*details), "received_at").alias("first"), F.count_distinct("received_at").alias("n_attempts")
+    )
+    return first.select("request_id", "first.client_id", "received_at", *[f"first.{c}" for c in details if c != "client_id"], "n_attempts")

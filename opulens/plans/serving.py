@@ -8,8 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opulens.operators.boosting import predict_value
+from opulens.operators.features import MILLIONS_PER_BILLION
 from opulens.operators.scoring import RESPONSE_COLUMNS, display_columns, score_features
-from opulens.plans.profiles import cleaned_profiles
+from opulens.plans.profiles import cleaned_profiles, profile_features
 from opulens.plans.requests import VALIDATED_COLUMNS, request_features, validated_requests
 from opulens.plans.training import train_model_bundle
 from opulens.sources.bundle import Bundle, latest_bundle, load_bundle
@@ -54,6 +56,20 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(responses, new_output_path(spark, "score_requests_batch"))
 
 
+def score_listed_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected worth and segment of everyone on the list, from their known
+    self-made flag, and how far their actual worth lies from it."""
+    bundle = bundle_for(spark, data_dir)
+    rows = bundle.encoder.transform(profile_features(spark, data_dir))
+    valued = predict_value(bundle.regressor, rows, "expected")
+    scored = bundle.segments.assign(valued, distance=None).select(
+        "person_id", "edition", "log_worth", F.col("selfMade").alias("selfMade_used"), F.bround("expected", 4).alias("log_worth_predicted"),
+        F.bround(F.expm1("expected") / MILLIONS_PER_BILLION, 4).alias("worth_billion_usd"), (F.col("log_worth") - F.col("expected")).alias("log_gap"),
+        "cluster", F.lit(bundle.segments.k).alias("n_clusters"),
+    )
+    return write_table(scored, new_output_path(spark, "score_listed_people"))
+
+
 def scenario_grid(spark: SparkSession, countries: DataFrame) -> DataFrame:
     """The what-if grid as explodes of literal ranges over the country rows.
 

@@ -3,7 +3,7 @@
 Layout of a bundle folder:
 
 - ``classifier/``, ``regressor/``  fitted ``PipelineModel`` s (assembler + trees)
-- ``segments/``                     population scaler, k-means centroids, renumbering
+- ``segments/``                     population scaler and k-means centroids
 - ``encoder/``                      category vocabulary (Parquet)
 - ``split/``                        split membership of the training rows
 - ``metrics/``                      long metrics table (model, split, metric, value)
@@ -13,17 +13,17 @@ Layout of a bundle folder:
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opulens.operators.encoding import CategoryEncoderModel
 from opulens.operators.segments import Segmenter
-from opulens.sources.storage import output_root
+from opulens.sources.storage import new_output_path, output_root
 
 ARTIFACTS = ["classifier", "regressor", "segments", "encoder", "metrics", "manifest"]
 BUNDLE_JOB = "train_model_bundle"
@@ -82,16 +82,23 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     )
 
 
+def _bundles_of(data_dir: str) -> str:
+    """Bundles lie in a folder of their own per data folder, so that the newest is
+    found by name even if parts of it are missing."""
+    return os.path.join(BUNDLE_JOB, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
+def new_bundle_path(spark: SparkSession, data_dir: str) -> str:
+    return new_output_path(spark, _bundles_of(data_dir))
+
+
 def latest_bundle(spark: SparkSession, data_dir: str) -> str | None:
     """The newest bundle trained on ``data_dir`` under the output root, complete
     or not: loading it names what is missing."""
-    root = os.path.join(output_root(spark), BUNDLE_JOB)
+    root = os.path.join(output_root(spark), _bundles_of(data_dir))
     if not _exists(spark, root):
         return None
-    found = spark.read.text(os.path.join(root, "*", "manifest")).select("value").collect()
-    candidates = []
-    for row in found:
-        meta = json.loads(row["value"])
-        if meta.get("data_dir") == os.path.abspath(data_dir) and meta.get("bundle"):
-            candidates.append(meta["bundle"])
-    return sorted(candidates)[-1] if candidates else None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = sorted(f.getPath().getName() for f in found if f.isDirectory())
+    return os.path.join(root, names[-1]) if names else None

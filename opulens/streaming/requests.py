@@ -1,16 +1,22 @@
 """Structured Streaming jobs over arriving scoring requests.
 
-Requests arrive as files in a landing folder.  Validation and scoring are
-row-wise, so the streams keep no state; each sink is an append-only Parquet
-file sink with its own checkpoint, which records committed micro-batches.  A
-query stopped at any point and started again with the same checkpoint resumes
-after the last committed batch: no row is lost and none is written twice.
+Requests arrive as files in a landing folder.  Each sink is an append-only
+Parquet file sink with its own checkpoint, which records committed
+micro-batches.  A query stopped at any point and started again with the same
+checkpoint resumes after the last committed batch: no row is lost and none is
+written twice.
+
+Validation and scoring are row-wise and keep no state.  Passing each request on
+only once needs every request id ever seen; that state never expires and is
+kept in RocksDB, on the executors' disks, with its changes in the checkpoint.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,23 +88,82 @@ def start_scoring(stream: DataFrame, bundle: Bundle, country_ref: DataFrame, out
     return [out, rej]
 
 
+#: A task drops repeats whenever its rows have doubled since, and are this many.
+ROWS_BEFORE_DROPPING = 100_000
+
+
+def _earliest(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("received_at")
+    numbered = pa.table({"id": rows["request_id"], "row": pa.array(range(rows.num_rows), pa.int64())})
+    return rows.take(numbered.group_by("id", use_threads=False).aggregate([("row", "min")])["row_min"])
+
+
+def _first_attempts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest row of each request among a task's rows."""
+    held: list[pa.Table] = []
+    size = limit = 0
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        size += batch.num_rows
+        if size > max(limit, ROWS_BEFORE_DROPPING):
+            held = [_earliest(pa.concat_tables(held))]
+            size = held[0].num_rows
+            limit = 2 * size
+    if held:
+        yield from _earliest(pa.concat_tables(held)).to_batches()
+
+
+def unique_requests(stream: DataFrame) -> DataFrame:
+    """The first attempt of every request, by exact ``request_id``.
+
+    Within a micro-batch that is the row with the earliest ``received_at``;
+    attempts in later micro-batches are dropped, however late they come.  A
+    task holds the distinct requests of its share of one micro-batch."""
+    first = stream.repartition("request_id").mapInArrow(_first_attempts, stream.schema)
+    return first.dropDuplicates(["request_id"])
+
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_unique(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Append each request once to ``out_dir``.  The number of state partitions
+    is fixed by ``spark.sql.shuffle.partitions`` when the checkpoint is new."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE_CONF, None)
+    conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        # A query keeps the settings that it was started with.
+        return _sink(unique_requests(stream), out_dir, checkpoint_dir, "unique_requests", available_now)
+    finally:
+        conf.set(STATE_STORE_CONF, before) if before else conf.unset(STATE_STORE_CONF)
+
+
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
     for q in queries:
         q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
 
 
-def run_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def run_unique(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Pass on the requests of every file now in the landing folder, and return
+    all that were ever passed on."""
+    start_unique(request_stream(spark, landing_dir, files_per_batch), out_dir, checkpoint_dir).awaitTermination()
+    return spark.read.schema(REQUEST_SCHEMA).parquet(out_dir)
+
+
+def run_quarantine(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Process every file now in the landing folder (several micro-batches) and
     return the union of both sinks."""
-    await_all(start_quarantine(request_stream(spark, landing_dir), out_dir, checkpoint_dir))
+    await_all(start_quarantine(request_stream(spark, landing_dir, files_per_batch), out_dir, checkpoint_dir))
     acc = spark.read.parquet(os.path.join(out_dir, "accepted"))
     rej = spark.read.parquet(os.path.join(out_dir, "quarantine"))
     return acc.unionByName(rej).select(*VALIDATED_COLUMNS, "accepted", "errors")
 
 
 def run_scoring(spark: SparkSession, landing_dir: str, bundle: Bundle, data_dir: str, out_dir: str,
-                checkpoint_dir: str) -> DataFrame:
+                checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Score every file now in the landing folder and return the response sink."""
-    queries = start_scoring(request_stream(spark, landing_dir), bundle, read_country_ref(spark, data_dir), out_dir, checkpoint_dir)
+    queries = start_scoring(request_stream(spark, landing_dir, files_per_batch), bundle, read_country_ref(spark, data_dir), out_dir, checkpoint_dir)
     await_all(queries)
     return spark.read.parquet(os.path.join(out_dir, "responses"))

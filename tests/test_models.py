@@ -8,15 +8,15 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from opulens.operators.boosting import BoostSettings, best_round, fit_boosted, predict_probability, predict_value, reject_leakage
 from opulens.operators.scoring import score_features
-from opulens.operators.segments import best_cluster_count, fit_segments, principal_components
+from opulens.operators.segments import best_cluster_count, fit_segments, principal_components, score_cluster_counts
 from opulens.operators.splits import assign_folds, assign_split
-from opulens.operators.treeshap import brute_force_shapley, ensemble_shap, read_trees
+from opulens.operators.treeshap import brute_force_shapley, ensemble_shap, read_trees, shap_table
 from opulens.operators.tuning import SearchSpace
+from opulens.plans.explain import global_importance
 from opulens.plans.profiles import profile_features
 from opulens.plans.training import coded_splits, search_settings
 
@@ -106,12 +106,21 @@ def test_treeshap_matches_brute_force(spark, planted, tmp_path):
     gbt.write().save(path)
     trees = read_trees(spark, path)
     rows = predict_probability(model, planted.limit(6)).select(*feats, "probability").collect()
-    for r in rows:
-        x = np.array([r[f] for f in feats])
-        phi, base = ensemble_shap(trees, x, len(feats), scale=2.0)
+    points = np.array([[r[f] for f in feats] for r in rows])
+    every, base = ensemble_shap(trees, points, scale=2.0)
+    for r, x, phi in zip(rows, points, every):
         assert np.allclose(phi, brute_force_shapley(trees, x, len(feats), scale=2.0), atol=1e-9)
         logit = math.log(r.probability / (1 - r.probability))
         assert abs(base + phi.sum() - logit) < 1e-6
+    # The table has the same values, and importance is their mean size per feature.
+    table = shap_table(planted, trees, feats, ["t"], scale=2.0).toPandas()
+    wide = planted.toPandas()
+    phi, _ = ensemble_shap(trees, wide[feats].to_numpy(), scale=2.0)
+    assert len(table) == 4 * len(wide) and np.allclose(np.sort(table["shap_value"]), np.sort(phi.ravel()))
+    ranked = [tuple(r) for r in global_importance(spark.createDataFrame(table)).orderBy("position").collect()]
+    sizes = dict(zip(feats, np.abs(phi).mean(axis=0)))
+    assert [r[0] for r in ranked] == sorted(feats, key=lambda f: (-sizes[f], f)) and [r[2] for r in ranked] == [1, 2, 3, 4]
+    assert all(math.isclose(r[1], sizes[r[0]], rel_tol=1e-9) for r in ranked)
 
 
 def test_kmeans_laws(spark, feats):
@@ -122,11 +131,29 @@ def test_kmeans_laws(spark, feats):
     assert sorted(sizes) == [0, 1, 2]
     means = [r.m for r in out.groupBy("cluster").agg(F.avg("log_worth").alias("m")).orderBy("cluster").collect()]
     assert means == sorted(means)
-    z = seg.scaled(out).select("cluster", "distance", vector_to_array("__seg_features").alias("v")).collect()
-    centers = np.array(seg.centers())
-    for r in z:
-        d = np.sqrt(((centers - np.array(r.v)) ** 2).sum(axis=1))
+    z = [f"{c}_z" for c in inputs]
+    points = seg.scaler.copy({seg.scaler.outputCols: z}).transform(out).select("cluster", "distance", *z).collect()
+    centers = np.array(seg.centers)
+    for r in points:
+        d = np.sqrt(((centers - np.array(r[2:])) ** 2).sum(axis=1))
         assert d[r.cluster] <= d.min() + 1e-9 and math.isclose(d[r.cluster], r.distance, rel_tol=1e-9, abs_tol=1e-12)
+    assert math.isclose(seg.cost, sum(r.distance**2 for r in points), rel_tol=1e-4)
+
+
+def test_runs_together_equal_runs_alone(spark, feats):
+    inputs = ["age", "log_worth", "selfMade"]
+    together = {k: (cost, score) for k, cost, score in score_cluster_counts(feats, inputs, range(2, 5), starts=3)}
+    for k, (cost, score) in together.items():
+        alone = fit_segments(feats, inputs, k, starts=3)
+        assert math.isclose(alone.cost, cost, rel_tol=1e-12) and alone.k == k and -1 <= score <= 1
+    assert together[2][0] > together[3][0] > together[4][0]
+
+
+def test_fewer_segments_than_asked_for(spark):
+    few = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (3.0, 4.0), (None, 1.0)], "a double, log_worth double")
+    seg = fit_segments(few, ["a"], 4, starts=2)
+    assert seg.k == 2 and seg.cost == 0
+    assert [r["cluster"] for r in seg.assign(few).orderBy("log_worth", "a").collect()] == [None, 0, 0, 1]
 
 
 def test_pca_laws(spark, feats):
@@ -169,7 +196,7 @@ def test_kmeans_reproducible(spark, feats):
     inputs = ["age", "log_worth", "selfMade"]
     a = fit_segments(feats, inputs, 3, starts=2, seed=42, max_iter=30)
     b = fit_segments(feats.repartition(5), inputs, 3, starts=2, seed=42, max_iter=30)
-    assert np.allclose(np.array(a.centers()), np.array(b.centers()), atol=1e-9)
+    assert a.centers == b.centers
 
 
 def test_known_flag_replaces_the_prediction(spark):

@@ -10,9 +10,9 @@ import os
 import pytest
 
 from oracle import assert_same_rows, duckdb_frame
-from opulens.plans import hypotheses, modeling, monitoring, profiles, requests
+from opulens.plans import drift, hypotheses, modeling, monitoring, profiles, requests
 
-MODULES = [profiles, monitoring, requests, modeling]
+MODULES = [profiles, monitoring, requests, modeling, drift]
 
 
 def _cases():
