@@ -1,140 +1,111 @@
 """A log-bilinear language model that scores whole documents.
 
-After each word, two distributions are mixed.  The first compares the word's own
-context vector with the target vectors of all words (``word_vectors``).  It
-weighs the more, the better the training texts show what follows the word.
-
-The second helps where they show little.  Words fall into CLASSES by how they
-begin.  It predicts a word's class from the classes of the two words before it: their vectors, each through
-the matrix of its position, add up to a prediction, which is compared with the
-vector of every class.  It is trained with noise-contrastive estimation on the
-class triples of all training documents.  Since there are only CLASSES**2
-contexts, batched matrix products give the normalised probabilities of all of
-them at once.  Within its class, a word's probability follows its count in the
-training documents; one share per class is kept for unseen words.
-
-Counting and scoring run on blocks of documents.  A block only needs the counts
-of its own words, so no task holds the whole vocabulary.
+The softmax has two levels.  On the first, the FREQUENT_WORDS most frequent
+words stand for themselves, and all others fall into CLASSES by how they begin.
+Within its class, a word's probability follows its count in the training
+documents, and one share per class is kept for unseen words.
+
+On the first level every unit, word or class, has a context and a target vector.
+Their product, with a bias, says how likely one unit follows another.  The
+vectors are trained in numpy by noise-contrastive estimation on the counts of
+all neighbouring units of all training documents.  There are only so many pairs
+of units, whatever the corpus.  So the noise need not be drawn: each step is a
+few matrix products over all pairs, with the noise's expected counts.  One more
+product then gives the normalised log-probabilities of all units after each.
+
+Counting and scoring words runs on blocks of documents.  A block only needs the
+counts of its own words, so no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opulens.llm.word_vectors import DIMENSIONS as WORD_DIMENSIONS
-from opulens.llm.word_vectors import END_ID, PAIRS_SCHEMA, learn_vectors, pair_rows
 from opulens.sources.storage import write_job_table
 
-CLASSES, END = 32, 0
-BEGINNING_BYTES = 3
-DIMENSIONS, NOISE_SAMPLES, BATCH, STEPS, RATE = 16, 10, 2048, 500, 0.2
+FREQUENT_WORDS, CLASSES, BEGINNING_BYTES = 1536, 511, 3
+#: The end of a text, which also stands before its first word, is unit 0.
+END, UNITS = 0, 1 + FREQUENT_WORDS + CLASSES
+DIMENSIONS, NOISE_RATIO, STEPS, RATE = 64, 20.0, 120, 0.1
+#: Units seen less often than STEADY move less; PENALTY keeps vectors short.
+STEADY, PENALTY = 10.0, 3.0
 SMOOTHING = 0.1
 BLOCK_BYTES = 12_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def word_class(word: bytes) -> int:
-    return zlib.crc32(word[:BEGINNING_BYTES]) % (CLASSES - 1) + 1
+    """The unit of a word that isn't frequent."""
+    return 1 + FREQUENT_WORDS + zlib.crc32(word[:BEGINNING_BYTES]) % CLASSES
 
 
 def _class_column(word: Column) -> Column:
-    return F.crc32(F.substring(word, 1, BEGINNING_BYTES)) % (CLASSES - 1) + 1
-
-
-def class_log_probabilities(triples: np.ndarray, counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Natural logarithms of P(class | class two before, class before), as an
-    array of CLASSES**3, learned from class triples and their counts.  Without
-    triples all classes are equally likely."""
-    if not len(triples):
-        return np.full((CLASSES,) * 3, -np.log(CLASSES))
-    rng = np.random.default_rng(seed)
-    far, near, target = triples // CLASSES**2, triples // CLASSES % CLASSES, triples % CLASSES
-    share = np.cumsum(counts) / counts.sum()
-    noise = np.bincount(target, counts, CLASSES) + 1.0
-    noise /= noise.sum()
-    context, words = rng.normal(0, 0.1, (2, CLASSES, DIMENSIONS))
-    position = np.stack([np.eye(DIMENSIONS)] * 2)
-    bias = np.log(noise)
-    # Sums of squared gradients, which scale the steps.
-    seen = [np.full_like(x, 1e-2) for x in (context, words, position, bias)]
-    for _ in range(STEPS):
-        pick = np.searchsorted(share, rng.random(BATCH))
-        at = np.stack([far[pick], near[pick]])
-        predicted = np.einsum("pbd,pde->be", context[at], position)
-        tried = np.c_[target[pick], rng.choice(CLASSES, (BATCH, NOISE_SAMPLES), p=noise)]
-        score = np.einsum("bd,bkd->bk", predicted, words[tried]) + bias[tried] - np.log(NOISE_SAMPLES * noise[tried])
-        off = -1 / (1 + np.exp(-score))
-        off[:, 0] += 1
-        d_predicted = np.einsum("bk,bkd->bd", off, words[tried])
-        steps = [np.zeros_like(x) for x in (context, words, position, bias)]
-        for p in (0, 1):
-            np.add.at(steps[0], at[p], d_predicted @ position[p].T)
-            steps[2][p] = context[at[p]].T @ d_predicted
-        weights = np.zeros((CLASSES, BATCH))
-        np.add.at(weights, (tried, np.arange(BATCH)[:, None]), off)
-        steps[1], steps[3] = weights @ predicted, weights.sum(axis=1)
-        for value, step, total in zip((context, words, position, bias), steps, seen):
-            step /= BATCH
-            total += step**2
-            value += RATE * step / np.sqrt(total)
-    moved = context @ position
-    scores = (moved[0][:, None, :] + moved[1][None, :, :]) @ words.T + bias
-    top = scores.max(axis=2, keepdims=True)
-    return scores - top - np.log(np.exp(scores - top).sum(axis=2, keepdims=True))
-
-
-def _contexts(classes: np.ndarray) -> np.ndarray:
-    """Each place's class triple; END stands before the first word."""
-    before = np.r_[END, END, classes]
-    return (before[:-2] * CLASSES + before[1:-1]) * CLASSES + classes
-
-
-def _count(table: pa.Table, parts: int = 0) -> pa.Table:
-    """A block's words with their training counts, 0 for those only seen
-    elsewhere, and (without a word) its class triples with theirs.  With
-    ``parts``, also its neighbouring words, packed for so many tasks."""
+    return F.lit(1 + FREQUENT_WORDS) + F.crc32(F.substring(word, 1, BEGINNING_BYTES)) % CLASSES
+
+
+def unit_log_probabilities(pairs: np.ndarray) -> np.ndarray:
+    """Natural logarithms of P(unit | unit before), a line per unit before, from
+    the counts of neighbouring units in the same layout."""
+    pairs = pairs.astype(np.float32)
+    n, rng, shift = len(pairs), np.random.default_rng(0), float(np.log(NOISE_RATIO))
+    before, after = pairs.sum(axis=1), pairs.sum(axis=0)
+    usual = (after + 1) / (after.sum() + n)
+    noise = NOISE_RATIO * before[:, None] * usual
+    context, target = rng.normal(0, 0.1, (2, n, DIMENSIONS)).astype(np.float32)
+    values = [context, target, np.zeros(n, np.float32)]
+    means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
+    for step in range(1, STEPS + 1):
+        # Scores are relative to the noise; what isn't noise is to be told from it.
+        real = 1 / (1 + np.exp(np.clip(shift - context @ target.T - values[2], -60, 60)))
+        off = pairs - (pairs + noise) * real
+        slopes = (
+            (off @ target - PENALTY * context) / (before + STEADY)[:, None],
+            (off.T @ context - PENALTY * target) / (after + STEADY)[:, None],
+            off.sum(axis=0) / (after + STEADY),
+        )
+        rate = RATE if step <= 2 * STEPS / 3 else RATE / 3
+        for value, slope, mean, square in zip(values, slopes, means, squares):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            value += rate * (mean / (1 - 0.9**step)) / np.sqrt(square / (1 - 0.99**step) + 1e-12)
+    scores = (context @ target.T + values[2] + np.log(usual)).astype(np.float64)
+    top = scores.max(axis=1, keepdims=True)
+    return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """A block's words with their training counts, 0 for those only seen elsewhere."""
     types: dict[bytes, int] = {}
     taught = [np.zeros(0, np.int64)]
     for text, learn in zip(table["text"], table["learn"]):
         codes = [types.setdefault(w, len(types)) for w in text.as_py().lower().split()]
         if learn.as_py():
-            taught.append(np.array([*codes, -1], np.int64))  # -1: the last of the classes, END
-    tokens = np.concatenate(taught)
-    classes = np.array([*map(word_class, types), END], np.int64)[tokens]
-    counts = np.bincount(tokens[tokens >= 0], minlength=len(types))
-    # The two places before a text belong to the text before it: they are END too.
-    ends = np.flatnonzero(tokens < 0)
-    triple = _contexts(classes)
-    second = ends[:-1] + 2
-    second = second[tokens[second - 1] >= 0]
-    triple[ends[:-1] + 1] = END * CLASSES**2 + END * CLASSES + classes[ends[:-1] + 1]
-    triple[second] = END * CLASSES**2 + classes[second - 1] * CLASSES + classes[second]
-    triples = np.bincount(triple, minlength=CLASSES**3)
-    found = np.flatnonzero(triples)
+            taught.append(np.array(codes, np.int64))
+    counts = np.bincount(np.concatenate(taught), minlength=len(types))
     block = table["block"][0].as_py() if table.num_rows else 0
-    counted = pa.table({
-        "block": pa.array(np.full(len(types) + len(found), block), pa.int64()),
-        "word": pa.array([*types, *[None] * len(found)], pa.binary()),
-        "triple": pa.array(np.r_[np.full(len(types), -1), found], pa.int64()),
-        "n": pa.array(np.r_[counts, triples[found]], pa.int64()),
-    })
-    if not parts:
-        return counted
-    names = [*counted.column_names, "part", "pairs"]
-    return pa.concat_tables([counted, pair_rows(tokens, list(types), parts, block)], promote_options="default").select(names)
-
-
-def _matrix(column: pa.ChunkedArray, last: list | None, size: int) -> np.ndarray:
-    """Vectors as rows, the one of END last; missing ones are zero."""
-    out = np.zeros((len(column) + 1, size), np.float32)
-    out[:-1][column.is_valid().to_numpy()] = column.drop_null().combine_chunks().flatten().to_numpy().reshape(-1, size)
-    if last is not None:
-        out[-1] = last
-    return out
+    return pa.table({"block": pa.array([block] * len(types), pa.int64()), "word": pa.array(list(types), pa.binary()), "n": pa.array(counts, pa.int64())})
+
+
+def _count_pairs(batches: Iterable[pa.RecordBatch], frequent: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of neighbouring units."""
+    known, counts = dict(frequent), np.zeros(UNITS * UNITS, np.int64)
+    for batch in batches:
+        for text in batch.column(0):
+            words = text.as_py().lower().split()
+            units = [known.get(w) or known.setdefault(w, word_class(w)) for w in words]
+            if len(known) > REMEMBERED_WORDS:
+                known = dict(frequent)
+            codes = np.array([END, *units, END], np.int64)
+            np.add.at(counts, codes[:-1] * UNITS + codes[1:], 1)
+    found = np.flatnonzero(counts)
+    for some in np.array_split(found, 1 + len(found) // 100_000):
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(counts[some])], names=["pair", "n"])
 
 
 def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,6 +117,7 @@ def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "
     seen in training), ``train_tokens``, ``base_score`` (word counts alone) and
     ``score`` (the model).  Null text counts as empty; repeated rows are scored
     and counted each; an empty table stays empty."""
+    spark = df.sparkSession
     size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -153,54 +125,49 @@ def score_texts(df: DataFrame, learn: Column, key: str = "doc_id", text: str = "
         F.pmod(F.xxhash64(F.col(key), F.crc32(body)), F.lit(blocks)).cast("long").alias("block"), F.col(key).alias("key"),
         body.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"),
     )
-    counted = write_job_table(docs.select("block", "text", "learn").groupBy("block").applyInArrow(lambda t: _count(t, blocks), f"block long, word binary, triple long, n long, {PAIRS_SCHEMA}"), "word_counts")
-
-    triples = counted.where("triple >= 0").groupBy("triple").agg(F.sum("n").alias("n")).orderBy("triple").toPandas()
-    log_p = class_log_probabilities(triples["triple"].to_numpy(np.int64), triples["n"].to_numpy(np.float64)) / np.log(10)
-    ends = int(triples["n"][triples["triple"] % CLASSES == END].sum())
-    in_blocks = counted.where("triple < 0")
-    words = write_job_table(in_blocks.groupBy("word").agg(F.sum("n").alias("c")), "vocabulary")
-    per_class = words.where("c > 0").groupBy(_class_column(F.col("word")).cast("int").alias("k")).agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v")).collect()
+    counted = write_job_table(docs.select("block", "text", "learn").groupBy("block").applyInArrow(_count, "block long, word binary, n long"), "word_counts")
+    words = write_job_table(counted.groupBy("word").agg(F.sum("n").alias("c")), "vocabulary")
+    seen = words.where("c > 0")
+    frequent = {bytes(r["word"]): i for i, r in enumerate(seen.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).collect(), 1)}
+
+    pairs = docs.where("learn").select("text").mapInArrow(lambda batches: _count_pairs(batches, frequent), "pair int, n long")
+    # At most one row per pair of units.
+    found = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(UNITS * UNITS)
+    table[found["pair"].to_numpy()] = found["n"].to_numpy()
+    table = table.reshape(UNITS, UNITS)
+    ends = int(table[:, END].sum())
+    after = spark.sparkContext.broadcast((unit_log_probabilities(table) / np.log(10)).astype(np.float32))
+
+    per_class = seen.groupBy(_class_column(F.col("word")).cast("int").alias("k")).agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v")).collect()
     total, distinct = sum(r["n"] for r in per_class) + ends, sum(r["v"] for r in per_class) + (ends > 0)
-    within = np.full(CLASSES, SMOOTHING)
+    # What a class's words have together, without the frequent ones.
+    mass = np.full(UNITS, SMOOTHING)
     for r in per_class:
-        within[r["k"]] = r["n"] + SMOOTHING * (r["v"] + 1)
-    mass = total + SMOOTHING * (distinct + 1)
-    within, base = np.log10(within), np.log10(mass)
-    vocabulary = words.withColumn("id", F.xxhash64("word"))
-    end = None
-    if total:
-        vectors = learn_vectors(counted.where("part IS NOT NULL").select("part", "pairs"), words, ends, blocks, SMOOTHING, mass)
-        vocabulary = vocabulary.join(vectors, "id", "left")
-        end = vectors.where(F.col("id") == END_ID).first()
-    else:
-        empty = F.lit(None).cast("array<float>")
-        vocabulary = vocabulary.withColumns({"target": empty, "context": empty, "norm": F.lit(1.0), "trust": F.lit(0.0)})
-    of_end = {c: end[c] if end else None for c in ("target", "context", "norm", "trust")}
+        mass[r["k"]] += r["n"] + SMOOTHING * r["v"]
+    for word, unit in frequent.items():
+        mass[word_class(word)] -= table[:, unit].sum() + SMOOTHING
+    mass, base = np.log10(np.maximum(mass, SMOOTHING)), np.log10(total + SMOOTHING * (distinct + 1))
 
     def score(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
         types = {w: i for i, w in enumerate(vocabulary["word"].to_pylist())}
         count = np.r_[vocabulary["c"].to_numpy(), ends]
-        classes = np.array([*map(word_class, types), END], np.int64)
+        units = np.array([*(frequent.get(w) or word_class(w) for w in types), END], np.int64)
         weight = np.log10(count + SMOOTHING)
-        inside = np.where(classes == END, 0.0, weight - within[classes])
-        target, context = (_matrix(vocabulary[c], of_end[c], d) for c, d in (("target", WORD_DIMENSIONS + 1), ("context", WORD_DIMENSIONS)))
-        norm, trust = (np.array([*vocabulary[c].fill_null(v).to_numpy(), v if of_end[c] is None else of_end[c]]) for c, v in (("norm", 1.0), ("trust", 0.0)))
+        inside = np.where(units > FREQUENT_WORDS, weight - mass[units], 0.0)
         rows = []
         for body in docs["text"]:
             codes = np.array([*map(types.__getitem__, body.as_py().lower().split()), len(types)], np.int64)
-            before = np.r_[len(types), codes[:-1]]
-            by_word = weight[codes] - base + (np.einsum("nd,nd->n", context[before], target[codes, :-1]) + target[codes, -1] - np.log(norm[before])) / np.log(10)
-            by_class = inside[codes] + log_p.reshape(-1)[_contexts(classes[codes])]
-            mixed = np.log10(trust[before] * 10 ** (by_word - by_class) + 1 - trust[before]) + by_class
-            rows.append((len(codes), int((count[codes] > 0).sum()), float(weight[codes].sum() - len(codes) * base), float(mixed.sum())))
+            unit = units[codes]
+            model = after.value[np.r_[END, unit[:-1]], unit].sum(dtype=float) + inside[codes].sum()
+            rows.append((len(codes), int((count[codes] > 0).sum()), float(weight[codes].sum() - len(codes) * base), float(model)))
         n, known, plain, model = zip(*rows) if rows else ((), (), (), ())
         return pa.table({
             "key": docs["key"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known, pa.int64()),
             "train_tokens": pa.array([total] * len(n), pa.int64()), "base_score": pa.array(plain, pa.float64()), "score": pa.array(model, pa.float64()),
         })
 
-    lookup = in_blocks.select("block", "word").join(vocabulary, "word").select("block", "word", "c", "target", "context", "norm", "trust")
+    lookup = counted.select("block", "word").join(words, "word").select("block", "word", "c")
     schema = docs.select("key").withColumns({c: F.lit(0).cast("long") for c in ("n_tokens", "n_known", "train_tokens")} | {c: F.lit(0.0) for c in ("base_score", "score")}).schema
     scored = docs.drop("learn").groupBy("block").cogroup(lookup.groupBy("block")).applyInArrow(score, schema)
     return scored.withColumnRenamed("key", key)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from opulens.llm import language_model
-from opulens.llm.language_model import CLASSES, class_log_probabilities, score_texts
+from opulens.llm.language_model import score_texts, unit_log_probabilities
 
 
 def made_up(rng):
@@ -39,21 +39,37 @@ def test_scores(spark, monkeypatch):
     assert score_texts(df.limit(0), F.lit(True)).count() == 0
 
 
-def test_probabilities_sum_to_one():
-    p = np.exp(class_log_probabilities(np.array([5, 70, 4099]), np.array([3.0, 1.0, 9.0])))
-    np.testing.assert_allclose(p.sum(axis=2), np.ones((CLASSES, CLASSES)))
+def test_unit_probabilities():
+    pairs = np.array([[30, 10, 0], [0, 20, 50], [90, 0, 0]])
+    p = np.exp(unit_log_probabilities(pairs))
+    np.testing.assert_allclose(p.sum(axis=1), np.ones(3))
+    assert (p.argmax(axis=1) == pairs.argmax(axis=1)).all()
+    np.testing.assert_allclose(np.exp(unit_log_probabilities(np.zeros((4, 4)))), np.full((4, 4), 0.25), atol=1e-3)
+
+
+def test_next_word_probabilities_sum_to_one(spark, monkeypatch):
+    # With all units equally likely, a text of one word has the probability of
+    # the word, given its unit, over units squared.
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)
+    monkeypatch.setattr(language_model, "CLASSES", 7)
+    monkeypatch.setattr(language_model, "UNITS", 28)
+    monkeypatch.setattr(language_model, "unit_log_probabilities", lambda pairs: np.full(pairs.shape, -np.log(28)))
+    rng = random.Random(5)
+    rows = [(i, made_up(rng)) for i in range(300)]
+    known = {w for _, t in rows for w in t.split()}
+    unseen = {language_model.word_class(w.encode()): w for w in map(str, range(1000, 1200))}
+    probes = [*known, *unseen.values()]
+    assert len(known) > 20 and len(unseen) == 7
+    df = spark.createDataFrame(rows + [(1000 + i, w) for i, w in enumerate(probes)], "doc_id long, text string")
+    scores = [r["score"] for r in score_texts(df, F.col("doc_id") < 1000).where("doc_id >= 1000").collect()]
+    assert math.isclose(sum(10**s for s in scores) * 28 * 28, 27, rel_tol=1e-4)
 
 
 def test_block_counts():
     texts = [b"aa bb aa", b"", b"cc", b"", b"bb aa"]
     learn = [True, True, True, True, False]
     got = language_model._count(pa.table({"block": pa.array([4] * 5), "text": pa.array(texts, pa.binary()), "learn": learn})).to_pylist()
-    assert {r["word"]: r["n"] for r in got if r["word"]} == {b"aa": 2, b"bb": 1, b"cc": 1}
-    expected = Counter()
-    for t, taught in zip(texts, learn):
-        classes = [0, 0, *map(language_model.word_class, t.split()), 0]
-        expected.update((a * CLASSES + b) * CLASSES + c for a, b, c in zip(classes, classes[1:], classes[2:]) if taught)
-    assert {r["triple"]: r["n"] for r in got if not r["word"]} == expected
+    assert {r["word"]: r["n"] for r in got} == {b"aa": 2, b"bb": 1, b"cc": 1} and {r["block"] for r in got} == {4}
 
 
 def test_word_order_within_a_class(spark):
