@@ -5,7 +5,7 @@ from the root to the leaves in proportion to the weights of siblings.  A leaf
 can give at most ``max_epochs`` times its own tokens; what it can't use goes to
 its siblings first, and only what a whole branch can't use goes up to the
 branch's siblings.  Every leaf then gives whole epochs, and the start of one
-more, in an order seeded by the epoch, until its budget is used.
+more, in an order seeded by the epoch, as near to its budget as whole rows allow.
 """
 
 from __future__ import annotations
@@ -111,28 +111,30 @@ def mix_sources(
     rest = {p: max(0.0, given[p] - whole[p] * totals[p]) for p in given}
 
     spark = df.sparkSession
-    schema = ", ".join(f"l{i} string" for i in range(len(levels))) + ", whole int, rest double"
+    schema = ", ".join(f"__l{i} string" for i in range(len(levels))) + ", __whole int, __rest double"
     plan = spark.createDataFrame([(*p, whole[p], rest[p]) for p in given], schema)
-    same = [F.col(n).eqNullSafe(F.col(f"l{i}")) for i, n in enumerate(names)]
-    planned = held.join(plan, same, "inner").drop(*[f"l{i}" for i in range(len(levels))])
+    same = [F.col(n).eqNullSafe(F.col(f"__l{i}")) for i, n in enumerate(names)]
+    planned = held.join(plan, same, "inner").drop(*[f"__l{i}" for i in range(len(levels))])
     # The order of the last epoch: a hash of the key, seeded by the epoch.
-    planned = planned.withColumn("__order", F.xxhash64(F.lit(seed), "whole", F.col(key)))
+    planned = planned.withColumn("__order", F.xxhash64(F.lit(seed), "__whole", F.col(key)))
     slice_ = F.floor(F.shiftright("__order", 32) * F.lit(SLICES) / F.lit(1 << 32))
 
-    narrow = planned.where("rest > 0").select(*names, "rest", "__order", slice_.alias("slice"), tokens_of(F.col(text)).alias("n"))
+    narrow = planned.where("__rest > 0").select(*names, F.col("__rest").alias("rest"), "__order", slice_.alias("slice"), tokens_of(F.col(text)).alias("n"))
     by_slice = narrow.groupBy(*names, "rest", "slice").agg(F.sum("n").alias("n"))
     before = Window.partitionBy(*names).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     crossing = by_slice.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where("before <= rest AND before + n > rest")
-    crossing = crossing.select(*[F.col(n).alias(f"l{i}") for i, n in enumerate(names)], F.col("slice").alias("at"), "before")
+    crossing = crossing.select(*[F.col(n).alias(f"__l{i}") for i, n in enumerate(names)], F.col("slice").alias("at"), "before")
     # Only the slice in which the budget ends is ordered row by row.
     inside = narrow.join(F.broadcast(crossing), [*same, F.col("slice") == F.col("at")], "inner").groupBy(*names, "rest", "slice", "before", "__order").agg(F.sum("n").alias("n"))
     running = Window.partitionBy(*names, "slice").orderBy("__order")
     over = inside.withColumn("upto", F.col("before") + F.sum("n").over(running)).where("upto > rest")
-    cuts = over.groupBy(*names).agg(F.min("__order").alias("cut"))
-    cuts = write_job_table(cuts.select(*[F.col(n).alias(f"l{i}") for i, n in enumerate(names)], "cut"), "mixture_cuts")
+    # The row that crosses the budget is taken if that lands nearer to it.
+    nearer = (F.col("upto") - F.col("rest") < F.col("rest") - F.col("upto") + F.col("n")).cast("long")
+    cuts = over.groupBy(*names).agg(F.min_by(F.col("__order") + nearer, "__order").alias("__cut"))
+    cuts = write_job_table(cuts.select(*[F.col(n).alias(f"__l{i}") for i, n in enumerate(names)], "__cut"), "mixture_cuts")
 
     cut = planned.join(cuts, same, "left")
-    times = F.col("whole") + F.when((F.col("rest") > 0) & F.coalesce(F.col("__order") < F.col("cut"), F.lit(False)), 1).otherwise(0)
+    times = F.col("__whole") + F.when((F.col("__rest") > 0) & F.coalesce(F.col("__order") < F.col("__cut"), F.lit(False)), 1).otherwise(0)
     taken = cut.withColumn("__times", times).where("__times > 0")
     taken = taken.withColumn("__epoch", F.explode(F.sequence(F.lit(0), F.col("__times") - 1)))
     return taken.select(*df.columns, *([F.col("__epoch").alias(epoch)] if epoch else []))

@@ -39,3 +39,13 @@ def test_without_a_budget_no_row_is_lost(spark):
     assert set(got) == {(r[0], r[2]) for r in rows}
     assert max(n for (_, s), n in got.items() if s == "large") == 1 and min(n for (_, s), n in got.items() if s == "small") > 1
     assert mix_sources(df.limit(0), [F.col("source")]).count() == 0
+
+
+def test_long_rows_do_not_cost_the_budget(spark):
+    # Made-up leaves of a few long rows each, and columns named like inner ones.
+    rows = [(i, "x" * (4 * (1 + i * 37 % 400)), f"s{i % 40}", "a", "b", "c") for i in range(1200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, rest string, whole string, cut string")
+    total = sum(1 + i * 37 % 400 for i in range(1200))
+    got = mix_sources(df, [F.col("source")], budget=total / 2)
+    assert got.columns == df.columns and got.where("rest = 'a' AND whole = 'b' AND cut = 'c'").count() == got.count()
+    assert abs(got.agg(F.sum(F.length("text") / 4)).first()[0] - total / 2) < 0.02 * total
