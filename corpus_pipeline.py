@@ -17,26 +17,35 @@ from opulens.llm.simhash import keep_one_of_each_group
 from opulens.llm.toxicity import score_toxicity, train_toxicity
 from opulens.sources.storage import write_job_table
 
+#: What the toxicity stage adds, and drops again.
+SCORES = ["toxicity", "toxic_spans"]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without those that the toxicity model rejects."""
+    """Documents without those that the toxicity model rejects.  Missing and empty
+    texts have no toxic word and stay."""
     model = train_toxicity(docs, table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    # Columns named like the scores keep their own values.
+    held = docs.withColumnsRenamed({c: f"__own_{c}" for c in SCORES})
+    kept = score_toxicity(held, model).where(F.col("toxicity") < TOXIC_FROM)
+    return kept.drop(*SCORES).withColumnsRenamed({f"__own_{c}": c for c in SCORES}).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group.  Texts without words, missing
+    ones included, are one group."""
     return keep_one_of_each_group(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document at least once.  Small domains, languages and sources are
-    repeated, so that large ones weigh a little less than their size."""
+    repeated, so that large ones weigh a little less than their size.  A missing
+    text counts as one token."""
     return mix_sources(docs, document_levels(), temperature=0.9)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; a missing or empty text has none."""
     return encode_texts(docs, vocabulary_file(), keep=["doc_id", "lang", "source"]).drop("decoded")
 
 

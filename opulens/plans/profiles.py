@@ -21,7 +21,7 @@ from opulens.operators import summary
 from opulens.operators.cleaning import clean_profiles, complete_cases as keep_complete
 from opulens.operators.features import MILLIONS_PER_BILLION, add_features, rescale
 from opulens.operators.ordered import exact_quantiles
-from opulens.plans.sql import PROFILE_STRING_COLUMNS, gini_sql, round_even_sql, top_share_sql, with_explorer, with_features
+from opulens.plans.sql import PROFILE_STRING_COLUMNS, decimal_sql, gini_sql, round_even_sql, top_share_sql, with_explorer, with_features
 from opulens.sources.storage import derived_table, materialize, write_job_table
 from opulens.sources.tables import read_country_ref, read_profiles, table_path
 
@@ -657,6 +657,32 @@ def richest_people(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+_CURRENT_SQL = """, current AS (
+  SELECT * EXCLUDE (place) FROM (
+    SELECT *, count(*) OVER (PARTITION BY person_id, edition) AS n_deliveries,
+      row_number() OVER (PARTITION BY person_id, edition ORDER BY ingested_at DESC, "finalWorth" DESC) AS place
+    FROM clean_profiles) WHERE place = 1
+)"""
+CURRENT_LIST_ENTRIES_SQL = with_features(_CURRENT_SQL + "SELECT * FROM current")
+WORTH_CHANGE_BY_PERSON_SQL = with_features(
+    _CURRENT_SQL
+    + """
+SELECT person_id, edition, prev_edition, "personName", prev_worth, worth, worth - prev_worth AS change,
+  CASE WHEN prev_worth <> 0 THEN 100 * (worth - prev_worth) / prev_worth END AS change_pct
+FROM (SELECT person_id, edition, "personName", "finalWorth" AS worth, lag(edition) OVER w AS prev_edition, lag("finalWorth") OVER w AS prev_worth
+      FROM current WINDOW w AS (PARTITION BY person_id ORDER BY edition))
+WHERE prev_edition IS NOT NULL"""
+)
+WEALTH_TO_GDP_BY_COUNTRY_SQL = with_features(
+    _CURRENT_SQL
+    + f"""
+SELECT edition, country, n_people, total_worth, gdp_usd, 100 * total_worth * 1e6 / nullif(gdp_usd, 0) AS worth_gdp_pct,
+  1e6 * n_people / nullif(population_country, 0) AS people_per_million
+FROM (SELECT edition, country, count(*) AS n_people, sum("finalWorth") AS total_worth FROM current GROUP BY ALL)
+JOIN (SELECT country, population_country, {decimal_sql("regexp_replace(gdp_country, '[$,]', '', 'g')")} AS gdp_usd FROM country_ref) USING (country)"""
+)
+
+
 def current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and edition (lazy): the latest delivery, then the
     largest worth, with the number of deliveries."""
