@@ -38,10 +38,6 @@ class Run:
     cost: float = float("inf")
 
 
-def _on_grid(points: np.ndarray) -> np.ndarray:
-    return np.rint(points * GRID) / GRID
-
-
 def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return sum((points[:, j, None] - centers[None, :, j]) ** 2 for j in range(points.shape[1]))
 
@@ -59,7 +55,7 @@ def _starting_centers(sample: np.ndarray, k: int, seed: int, start: int) -> np.n
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        points = _on_grid(np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1))
+        points = np.stack([c.to_numpy() for c in batch.columns], axis=1)
         yield pa.RecordBatch.from_arrays([pa.array([points.tobytes()], pa.binary())], names=["points"])
 
 
@@ -90,9 +86,10 @@ def run_together(df: DataFrame, columns: list[str], runs: list[Run], *, seed: in
     ``columns`` must not be null.  A run ends when its centroids stay where they
     are, or after ``max_iter`` iterations; a centroid without points stays too.
     There are fewer than ``k`` centroids where the points allow no more."""
-    rows = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(columns)])
+    # Rounded first: the last digits of scaled values may differ between runs.
+    rows = df.select(*[(F.rint(F.col(c) * GRID) / GRID).alias(f"x{i}") for i, c in enumerate(columns)])
     content = F.xxhash64(F.lit(seed), *rows.columns)
-    sample = _on_grid(np.array([tuple(r) for r in rows.orderBy(content, *rows.columns).limit(START_SAMPLE).collect()], float).reshape(-1, len(columns)))
+    sample = np.array([tuple(r) for r in rows.orderBy(content, *rows.columns).limit(START_SAMPLE).collect()], float).reshape(-1, len(columns))
     if not len(sample):
         return runs
     width = len(columns)
