@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Three 20-bit counters, each with a spare bit above it, share one long.
-FIELD, STEP, PER_LONG = 20, 21, 3
-VOTE_WORDS = 21
+# Two 30-bit counters, each with a spare bit above it, share one long.  No text
+# that fits a row has as many paragraphs as they can count.
+FIELD, STEP, PER_LONG = 30, 31, 2
+VOTE_WORDS = 31
 VOTES = VOTE_WORDS * PER_LONG
 VOTE_BITS = sum(1 << (STEP * i) for i in range(PER_LONG))
 VOTE_MASK = sum(((1 << FIELD) - 1) << (STEP * i) for i in range(PER_LONG))

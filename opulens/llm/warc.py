@@ -24,7 +24,8 @@ RECORD_END = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: Payloads shorter than this are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 4000
+#: An archive is read whole, so these two bound it: larger pages get one each.
+RECORDS_PER_FILE, LARGE_PAGE_BYTES = 1000, 1 << 20
 INFLATED_AT_ONCE = 1 << 16
 RECORD_URN = "urn:page:"
 
@@ -60,7 +61,7 @@ def record_text(page: Column, url: Column, html: Column, refers_to: Column) -> C
     headers = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", urn(page)),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20]", "")),
         ("WARC-Block-Digest", F.concat(F.lit("sha1:"), F.sha1(block.cast("binary")))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(payload.cast("binary")))),
@@ -78,10 +79,14 @@ def write_archives(pages: DataFrame, path: str, page: str = "page_id", url: str
 
     Null html is an empty payload.  Rows of equal page id are written as they
     are.  Spark's text writer appends the closing line ends to each record, so
-    archives land wherever Spark can write and only whole tasks count."""
+    archives land wherever Spark can write and only whole tasks count.  An
+    archive holds up to RECORDS_PER_FILE records; one whose html exceeds
+    LARGE_PAGE_BYTES gets an archive of its own."""
     marked = with_revisits(pages, page, html)
-    records = marked.select(record_text(F.col(page), F.col(url), F.col(html), F.col("refers_to")).alias("value"))
-    records.write.mode("errorifexists").option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    record = record_text(F.col(page), F.col(url), F.col(html), F.col("refers_to")).alias("value")
+    large = F.coalesce(F.octet_length(html), F.lit(0)) > LARGE_PAGE_BYTES
+    for rows, mode, most in [(marked.where(~large), "errorifexists", RECORDS_PER_FILE), (marked.where(large), "append", 1)]:
+        rows.select(record).write.mode(mode).option("lineSep", RECORD_END).option("maxRecordsPerFile", most).text(path)
 
 
 def _record(data: bytes, at: int) -> tuple[dict[bytes, bytes], bytes, int] | None:

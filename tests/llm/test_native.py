@@ -53,10 +53,10 @@ def test_chat_windows_give_back_every_turn(spark):
 def test_fingerprints_ignore_order_and_can_be_edited(spark):
     lines = [f"paragraph {i}" for i in range(60)]
     half = lines[:30] + [f"other {i}" for i in range(30)]
-    texts = {0: "\n".join(lines), 1: "\n".join(reversed(lines)), 2: "\n".join(lines[:40]), 3: "\n".join(lines[40:]), 4: "\n".join(half), 5: None, 6: "", 7: "same\n" * 50_000}
+    texts = {0: "\n".join(lines), 1: "\n".join(reversed(lines)), 2: "\n".join(lines[:40]), 3: "\n".join(lines[40:]), 4: "\n".join(half), 5: None, 6: "", 7: "same\n" * 50_000, 8: "\n" * 2_100_000, 9: "\n" * 2_200_000}
     df = add_fingerprint(spark.createDataFrame(list(texts.items()), "id long, text string"), "text")
     fp = {r["id"]: r["fingerprint"] for r in df.collect()}
-    assert fp[0] == fp[1] and fp[5] == fp[6] and len({tuple(f) for f in fp.values()}) == 6
+    assert fp[0] == fp[1] and fp[5] == fp[6] and len({tuple(f) for f in fp.values()}) == 8
 
     def both(f, a, b):
         row = spark.createDataFrame([(fp[a], fp[b])], "a array<long>, b array<long>")
@@ -64,3 +64,4 @@ def test_fingerprints_ignore_order_and_can_be_edited(spark):
 
     assert both(insert, 2, 3) == fp[0] and both(delete, 0, 3) == fp[2]
     assert both(likeness, 0, 1) == 1 and 0.2 < both(likeness, 0, 4) < 0.8 and both(likeness, 3, 7) < 0.4
+    assert both(likeness, 8, 9) > 0.99  # more equal paragraphs than 20 bits can count

@@ -6,7 +6,12 @@ import base64
 import gzip
 import hashlib
 import os
+from collections import Counter
+from datetime import UTC, datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from opulens.llm import warc
 from opulens.llm.warc import page_of, read_archives, salvage, write_archives
 
 
@@ -30,7 +35,9 @@ def test_salvage():
     assert list(salvage(b"")) == []
 
 
-def test_round_trip(spark, tmp_path):
+def test_round_trip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "LARGE_PAGE_BYTES", 200_000)
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 2)
     long = "<p>é\r\n\r\nWARC/1.1</p>" * 100
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "http://c", long), (4, "http://d", "short"), (5, "http://e", "short"), (6, "http://f", None), (7, "http://g", "x" * 300_000)]
     pages = spark.createDataFrame([(*r, "own") for r in rows], "page_id long, url string, html string, refers_to string")
@@ -38,6 +45,8 @@ def test_round_trip(spark, tmp_path):
     write_archives(pages, path)
     got = {r["page"]: r for r in read_archives(spark, path).withColumns({"page": page_of("record_id"), "to": page_of("refers_to")}).collect()}
     assert len(got) == len(rows)
+    held = Counter(r["path"] for r in got.values())
+    assert max(held.values()) <= 2 and held[got[7]["path"]] == 1
     for i, _, html in rows:
         payload = (html or "").encode()
         assert (got[i]["payload_bytes"], got[i]["payload_digest"]) == (len(payload), hashlib.sha1(payload).hexdigest())
@@ -52,3 +61,14 @@ def test_base32_digests():
     sound = record(1, body).replace(hashlib.sha1(body).hexdigest().encode(), base64.b32encode(hashlib.sha1(body).digest()))
     damaged = sound.replace(body, b"some cage")  # corrupted on purpose
     assert [headers is not None for _, _, headers, _ in salvage(sound + damaged + sound)] == [True, False, True]
+
+
+def test_dates_are_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        text = spark.range(1).select(warc.record_text(F.col("id"), F.lit("http://a"), F.lit("x"), F.lit(None).cast("long"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    written = datetime.fromisoformat(text.partition("WARC-Date: ")[2][:20])
+    assert abs(datetime.now(UTC) - written) < timedelta(minutes=10)
