@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from opulens.llm import chat
 from opulens.llm.chat import conversation_digests, format_windows
 from opulens.llm.fingerprints import add_fingerprint, delete, insert, likeness
 from opulens.llm.sharding import assign_shards, shard_of
@@ -50,6 +51,24 @@ def test_chat_windows_give_back_every_turn(spark):
     assert format_windows(df.limit(0)).count() == 0
 
 
+def test_chat_windows_repeat_turns_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_BLOCK", 4)
+    # Made-up turns, with a gap in their numbers; the second talk has no system turn.
+    talks = {c: [(i if i < 9 else i + 6, "system" if (c, i) == (1, 0) else "assistant" if i % 2 else "user", f"turn {i}") for i in range(19)] for c in (1, None)}
+    df = spark.createDataFrame([(c, *t) for c, turns in talks.items() for t in turns], "conv_id long, turn long, role string, text string")
+    for history in (0, 2, 3):
+        seen = defaultdict(list)
+        for w in format_windows(df, history=history).orderBy("first_turn").collect():
+            seen[w["conv_id"]] += range(w["first_turn"], w["first_turn"] + w["n_turns"] - w["n_repeated"])
+            recent = range(max(0, w["first_turn"] - history), w["first_turn"])
+            system = [0] if w["conv_id"] and w["first_turn"] and 0 not in recent else []
+            new = range(w["first_turn"], seen[w["conv_id"]][-1] + 1)
+            shown = [f"### {talks[w['conv_id']][i][1]}: turn {i}</turn>\n" for i in [*system, *recent, *new]]
+            assert w["text"] == "".join(shown)
+            assert [w["text"][t["start"] : t["start"] + t["length"]] for t in w["targets"]] == [f"turn {i}" for i in new if i % 2]
+        assert seen == {c: list(range(19)) for c in talks}
+
+
 def test_fingerprints_ignore_order_and_can_be_edited(spark):
     lines = [f"paragraph {i}" for i in range(60)]
     half = lines[:30] + [f"other {i}" for i in range(30)]
