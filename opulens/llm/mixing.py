@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opulens.operators.lookup import join_groups
 from opulens.sources.storage import write_job_table
 
 #: Each leaf's last epoch is measured in this many slices of its seeded order.
@@ -60,6 +61,22 @@ def leaf_budgets(tokens: Mapping[tuple, float], weights: Mapping[tuple, float],
     return {p: b for p, b in out.items() if p in tokens}
 
 
+def least_budgets(tokens: Mapping[tuple, float], weights: Mapping[tuple, float], max_epochs: float) -> dict[tuple, float]:
+    """``leaf_budgets`` of the smallest budget with which every leaf can give all
+    its tokens once.  Leaves of no weight give theirs once in addition."""
+    low, high = 0.0, sum(tokens.values()) * max_epochs
+    most = leaf_budgets(tokens, weights, high, max_epochs)
+    served = [p for p in tokens if most[p] >= tokens[p]]
+    while high - low > 1e-9 * high:
+        middle = (low + high) / 2
+        given = leaf_budgets(tokens, weights, middle, max_epochs)
+        if all(given[p] >= tokens[p] for p in served):
+            high = middle
+        else:
+            low = middle
+    return {p: max(b, tokens[p]) for p, b in leaf_budgets(tokens, weights, high, max_epochs).items()}
+
+
 def tokens_of(text: Column) -> Column:
     """Estimated tokens: a quarter of the UTF-8 bytes, at least one."""
     return F.greatest(F.lit(1), F.ceil(F.octet_length(F.coalesce(text, F.lit(""))) / 4)).cast("long")
@@ -84,16 +101,16 @@ def mix_sources(
     Leaves are the values of ``levels`` from the root down; null is a value.
     Without a weight a branch weighs its tokens to the power ``temperature``.
     Without a ``budget``, it is the smallest with which every leaf gives each of
-    its rows at least once: no row is lost, light leaves repeat, and what they
-    can't use is not passed on.
+    its rows at least once: no row is lost, and light leaves repeat.
 
     Rows of a leaf that share a ``key`` stand together in its order, so they are
     taken or left together.  The number of leaves is that of the sources, not of
     the rows: their totals go to the driver, and one cut per leaf comes back.
     An empty table stays empty."""
-    names = [f"__level{i}" for i in range(len(levels))]
-    held = df.withColumns({n: c.cast("string") for n, c in zip(names, levels)})
-    totals = {tuple(r[:-1]): float(r[-1]) for r in held.groupBy(*names).agg(F.sum(tokens_of(F.col(text)))).collect()}
+    path = F.array(*[c.cast("string") for c in levels])
+    held = df.withColumn("__leaf", F.to_json(path))
+    leaves = held.groupBy("__leaf").agg(F.first(path).alias("path"), F.sum(tokens_of(F.col(text))).alias("n")).collect()
+    totals = {tuple(r["path"]): float(r["n"]) for r in leaves}
     if not totals:
         return df.withColumn(epoch, F.lit(0)) if epoch else df
     below: dict[tuple, float] = {}
@@ -101,39 +118,33 @@ def mix_sources(
         for depth in range(1, len(path) + 1):
             below[path[:depth]] = below.get(path[:depth], 0.0) + n
     wanted = {p: n**temperature for p, n in below.items()} | dict(weights or {})
-    if budget is None:
-        share = leaf_budgets(dict.fromkeys(totals, 1e30), wanted, 1.0, 1.0)
-        budget = max(n / share[p] for p, n in totals.items() if share[p] > 0)
-        given = {p: min(max(budget * share[p], n), n * max_epochs) for p, n in totals.items()}
-    else:
-        given = leaf_budgets(totals, wanted, budget, max_epochs)
+    given = least_budgets(totals, wanted, max_epochs) if budget is None else leaf_budgets(totals, wanted, budget, max_epochs)
     whole = {p: int(b / totals[p] + 1e-9) for p, b in given.items()}
     rest = {p: max(0.0, given[p] - whole[p] * totals[p]) for p in given}
 
-    spark = df.sparkSession
-    schema = ", ".join(f"__l{i} string" for i in range(len(levels))) + ", __whole int, __rest double"
-    plan = spark.createDataFrame([(*p, whole[p], rest[p]) for p in given], schema)
-    same = [F.col(n).eqNullSafe(F.col(f"__l{i}")) for i, n in enumerate(names)]
-    planned = held.join(plan, same, "inner").drop(*[f"__l{i}" for i in range(len(levels))])
+    rows = [(r["__leaf"], whole[tuple(r["path"])], rest[tuple(r["path"])]) for r in leaves]
+    plan = df.sparkSession.createDataFrame(rows, "__leaf string, __whole int, __rest double")
+    # Tables of one row per leaf have at most this size; texts stay where they are.
+    size = sum(len(leaf.encode()) + 64 for leaf, *_ in rows)
+    planned = join_groups(held, plan, ["__leaf"], size=size)
     # The order of the last epoch: a hash of the key, seeded by the epoch.
     planned = planned.withColumn("__order", F.xxhash64(F.lit(seed), "__whole", F.col(key)))
     slice_ = F.floor(F.shiftright("__order", 32) * F.lit(SLICES) / F.lit(1 << 32))
 
-    narrow = planned.where("__rest > 0").select(*names, F.col("__rest").alias("rest"), "__order", slice_.alias("slice"), tokens_of(F.col(text)).alias("n"))
-    by_slice = narrow.groupBy(*names, "rest", "slice").agg(F.sum("n").alias("n"))
-    before = Window.partitionBy(*names).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    narrow = planned.where("__rest > 0").select("__leaf", F.col("__rest").alias("rest"), "__order", slice_.alias("slice"), tokens_of(F.col(text)).alias("n"))
+    by_slice = narrow.groupBy("__leaf", "rest", "slice").agg(F.sum("n").alias("n"))
+    before = Window.partitionBy("__leaf").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     crossing = by_slice.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where("before <= rest AND before + n > rest")
-    crossing = crossing.select(*[F.col(n).alias(f"__l{i}") for i, n in enumerate(names)], F.col("slice").alias("at"), "before")
     # Only the slice in which the budget ends is ordered row by row.
-    inside = narrow.join(F.broadcast(crossing), [*same, F.col("slice") == F.col("at")], "inner").groupBy(*names, "rest", "slice", "before", "__order").agg(F.sum("n").alias("n"))
-    running = Window.partitionBy(*names, "slice").orderBy("__order")
+    inside = join_groups(narrow, crossing.select("__leaf", "slice", "before"), ["__leaf", "slice"], size=size)
+    inside = inside.groupBy("__leaf", "rest", "slice", "before", "__order").agg(F.sum("n").alias("n"))
+    running = Window.partitionBy("__leaf", "slice").orderBy("__order")
     over = inside.withColumn("upto", F.col("before") + F.sum("n").over(running)).where("upto > rest")
     # The row that crosses the budget is taken if that lands nearer to it.
     nearer = (F.col("upto") - F.col("rest") < F.col("rest") - F.col("upto") + F.col("n")).cast("long")
-    cuts = over.groupBy(*names).agg(F.min_by(F.col("__order") + nearer, "__order").alias("__cut"))
-    cuts = write_job_table(cuts.select(*[F.col(n).alias(f"__l{i}") for i, n in enumerate(names)], "__cut"), "mixture_cuts")
+    cuts = write_job_table(over.groupBy("__leaf").agg(F.min_by(F.col("__order") + nearer, "__order").alias("__cut")), "mixture_cuts")
 
-    cut = planned.join(cuts, same, "left")
+    cut = join_groups(planned, cuts, ["__leaf"], "left", size=size)
     times = F.col("__whole") + F.when((F.col("__rest") > 0) & F.coalesce(F.col("__order") < F.col("__cut"), F.lit(False)), 1).otherwise(0)
     taken = cut.withColumn("__times", times).where("__times > 0")
     taken = taken.withColumn("__epoch", F.explode(F.sequence(F.lit(0), F.col("__times") - 1)))

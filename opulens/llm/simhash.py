@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opulens.llm.components import connected_components
+from opulens.operators.lookup import join_groups
 from opulens.sources.storage import write_job_table
 
 MAX_DISTANCE = 4
@@ -197,10 +198,8 @@ def fingerprint_links(codes: DataFrame, name: str = "simhash") -> DataFrame:
 
     keys = F.array(*[key(F.lit(i), F.col(name).bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for i, m in enumerate(block_masks())])
     dealt = codes.select(name).where(F.col(name).isNotNull()).distinct().select(F.explode(keys).alias("key"), F.col(name).alias("code"))
-    large = dealt.groupBy("key").count().where(F.col("count") > PART_ROWS).select(
-        F.col("key").alias("large"), F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts")
-    )
-    parted = dealt.join(large, F.col("key") == F.col("large"), "left")
+    large = dealt.groupBy("key").count().where(F.col("count") > PART_ROWS).select("key", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
+    parted = join_groups(dealt, large, ["key"], "left")
     own = F.pmod(F.xxhash64(F.lit("part"), "code"), "parts")
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.xxhash64("key", F.least(p, own), F.greatest(p, own)))
     parted = parted.select(F.explode(F.coalesce(meets, F.array("key"))).alias("key"), "code")
@@ -217,8 +216,9 @@ def near_duplicate_groups(df: DataFrame, doc: str = "doc_id", text: str = "text"
     distinct = codes.groupBy("simhash").agg(F.min(doc).alias("first"))
     groups = connected_components(fingerprint_links(codes))
     grouped = distinct.join(groups, F.col("simhash") == F.col("node"), "left").select("simhash", "first", F.coalesce("component", "simhash").alias("group"))
-    smallest = grouped.groupBy(F.col("group").alias("g")).agg(F.min("first").alias("component"))
-    named = grouped.join(smallest, F.col("group") == F.col("g")).select(F.col("simhash").alias("code"), "component")
+    # A fingerprint without links names its group by itself.
+    smallest = grouped.groupBy("group").agg(F.min("first").alias("component"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    named = join_groups(grouped, smallest, ["group"], "left").select(F.col("simhash").alias("code"), F.coalesce("component", "first").alias("component"))
     return codes.join(named, F.col("simhash") == F.col("code")).select(doc, "simhash", "component")
 
 

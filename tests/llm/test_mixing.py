@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from opulens.llm.mixing import leaf_budgets, mix_sources
+from opulens.llm.mixing import leaf_budgets, least_budgets, mix_sources
 
 
 def test_shortage_goes_to_siblings_before_ancestors():
@@ -19,6 +19,18 @@ def test_shortage_goes_to_siblings_before_ancestors():
     assert sum(leaf_budgets(tokens, weights, 1e9, 3).values()) == 3 * 2010
 
 
+def test_least_budget_passes_shortages_on():
+    tokens = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "z"): 300.0}
+    weights = {("a",): 1, ("b",): 1, ("a", "x"): 1, ("a", "y"): 1, ("b", "z"): 1}
+    # Branch a is due 300 too; x can give 20 and y 200, so b takes over nothing.
+    assert {p: round(b, 3) for p, b in least_budgets(tokens, weights, 2).items()} == {("a", "x"): 20, ("a", "y"): 200, ("b", "z"): 300}
+    # x can't use its half of 150, so y gets what it needs from a smaller budget.
+    even = least_budgets({("x",): 10.0, ("y",): 140.0}, {("x",): 1, ("y",): 1}, 3)
+    assert {p: round(b, 3) for p, b in even.items()} == {("x",): 30, ("y",): 140}
+    unweighted = least_budgets({("x",): 10.0, ("y",): 20.0}, {("x",): 1, ("y",): 0}, 3)
+    assert {p: round(b, 3) for p, b in unweighted.items()} == {("x",): 10, ("y",): 20}
+
+
 def test_rows_follow_the_budget(spark):
     rows = [(i, "word" * 5, "web" if i % 3 else None, "n") for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, epoch string").repartition(7)
