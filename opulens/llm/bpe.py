@@ -162,6 +162,9 @@ def _code(batches: Iterable[pa.RecordBatch], encoder) -> Iterator[pa.RecordBatch
             ids = [coder.encode(t.as_py() or "") for t in batch.column(batch.num_columns - 1)]
             added = [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array([coder.decode(i) for i in ids], pa.binary())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=[*batch.schema.names[:-1], "n_tokens", "ids", "decoded"])
+    # The worker may live on for other work.
+    coder.known.clear()
+    coder.fits.clear()
 
 
 def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None, pattern: str = SPLIT_PATTERN) -> DataFrame:
