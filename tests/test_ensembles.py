@@ -72,6 +72,19 @@ def test_blocks_do_not_change_the_trees(points, monkeypatch, kind, label):
             assert (s.feature == t.feature).all() and (s.cut == t.cut).all() and (s.value == t.value).all()
 
 
+@pytest.mark.parametrize("kind", ["classifier", "regressor"])
+def test_a_hundred_thousand_rows_need_no_job_per_level(spark, kind):
+    rows = spark.range(100_000).selectExpr("double(id % 31) AS a", "double(id % 17) AS b", "int(id % 31 > id % 17) AS flag")
+    models = [Ensemble(BoostSettings(max_iter=12, max_depth=3))]
+    spark.sparkContext.setJobGroup(f"grown-{kind}", "ensembles grown together")
+    try:
+        grow_together(kind, rows, ["a", "b"], "flag", models)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"grown-{kind}")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(models[0].trees) == 12 and 0 < len(jobs) < 12
+
+
 def test_search_scores_unseen_rows_and_repeats(points):
     space = SearchSpace(max_iter=(20, 40), max_depth=(2, 4), step_size=(0.1, 0.3))
     first, again = (random_search("classifier", points, "fold", FEATURES, "flag", space, n_trials=3) for _ in range(2))
