@@ -192,6 +192,22 @@ def test_cut_ensemble_equals_shorter_fit(spark, planted):
     assert np.allclose(a, b, rtol=0, atol=1e-12)
 
 
+def test_trees_read_merged_rows_and_equal_a_plain_fit(spark, monkeypatch):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    # Made-up rows: 6,000, but only 60 different ones apart from the label.
+    rows = spark.range(6000).selectExpr("double(id % 12) AS a", "double(id % 5) / 2 AS b", "double(id % 12 * (id % 5) + id % 7) AS t").cache()
+    assembled = VectorAssembler(inputCols=["a", "b"], outputCol="f").transform(rows)
+    plain = GBTRegressor(featuresCol="f", labelCol="t", maxIter=5, maxDepth=3, stepSize=0.3, maxBins=64, seed=42).fit(assembled)
+    read, fit = [], GBTRegressor._fit
+    monkeypatch.setattr(GBTRegressor, "_fit", lambda self, df: read.append(df.count()) or fit(self, df))
+    model, _ = fit_boosted("regressor", rows, ["a", "b"], "t", BoostSettings(max_iter=5, max_depth=3))
+    assert read == [60]
+    both = predict_value(model, plain.transform(assembled).withColumnRenamed("prediction", "plain"), "merged").select("plain", "merged").distinct().collect()
+    assert len(both) > 5 and all(math.isclose(r.plain, r.merged, rel_tol=1e-9) for r in both)
+
+
 def test_kmeans_reproducible(spark, feats):
     inputs = ["age", "log_worth", "selfMade"]
     a = fit_segments(feats, inputs, 3, starts=2, seed=42, max_iter=30)
