@@ -72,6 +72,15 @@ def test_blocks_do_not_change_the_trees(points, monkeypatch, kind, label):
             assert (s.feature == t.feature).all() and (s.cut == t.cut).all() and (s.value == t.value).all()
 
 
+def test_rows_with_the_same_bins_share_a_margin(spark):
+    # 6,000 rows, but only 60 different ones apart from the label.
+    rows = spark.range(6000).selectExpr("double(id % 12) AS a", "double(id % 5) AS b", "double(id) AS worth", "int(id % 7 % 2) AS fold")
+    models = [Ensemble(BoostSettings(max_iter=3, max_depth=3, subsampling_rate=0.7), held_out=1)]
+    state = grow_together("regressor", rows, ["a", "b"], "worth", models, fold="fold")
+    assert [block["margin"].shape for block in state.collect() if len(block["label"])] == [(1, 60)]
+    assert held_out_margins(state, models).count() == rows.where("fold = 1").count()
+
+
 @pytest.mark.parametrize("kind", ["classifier", "regressor"])
 def test_a_hundred_thousand_rows_need_no_job_per_level(spark, kind):
     rows = spark.range(100_000).selectExpr("double(id % 31) AS a", "double(id % 17) AS b", "int(id % 31 > id % 17) AS flag")
