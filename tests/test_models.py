@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opulens.operators.boosting import BoostSettings, best_round, fit_boosted, predict_probability, predict_value, reject_leakage
+from opulens.operators.lloyd import Run, run_together
 from opulens.operators.scoring import score_features
 from opulens.operators.segments import best_cluster_count, fit_segments, principal_components, score_cluster_counts
 from opulens.operators.splits import assign_folds, assign_split
@@ -149,6 +150,19 @@ def test_runs_together_equal_runs_alone(spark, feats):
     assert together[2][0] > together[3][0] > together[4][0]
 
 
+def test_an_iteration_is_a_task_per_core(spark):
+    points = spark.range(200_000).selectExpr("double(id % 1000) AS a", "double(id % 77) AS b")
+    spark.sparkContext.setJobGroup("segments", "k-means iterations")
+    try:
+        runs = run_together(points, ["a", "b"], [Run(3, 0)], max_iter=2)
+        tracker = spark.sparkContext.statusTracker()
+        last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("segments")))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(runs[0].centers) == 3
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks == spark.sparkContext.defaultParallelism
+
+
 def test_fewer_segments_than_asked_for(spark):
     few = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (3.0, 4.0), (None, 1.0)], "a double, log_worth double")
     seg = fit_segments(few, ["a"], 4, starts=2)
