@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from opulens.operators.boosting import BoostSettings, best_round, fit_boosted, predict_probability, predict_value, reject_leakage
+from opulens.operators.boosting import BoostSettings, best_round, fit_boosted, partitions_for, predict_probability, predict_value, reject_leakage
 from opulens.operators.lloyd import Run, run_together
 from opulens.operators.scoring import score_features
 from opulens.operators.segments import best_cluster_count, fit_segments, principal_components, score_cluster_counts
@@ -222,6 +222,10 @@ def test_trees_read_merged_rows_and_equal_a_plain_fit(spark, monkeypatch):
     assert len(both) > 5 and all(math.isclose(r.plain, r.merged, rel_tol=1e-9) for r in both)
 
 
+def test_larger_training_tables_have_larger_partitions():
+    assert [partitions_for(n) for n in (0, 50_000, 50_001, 700_000, 4_000_000, 50_000_000)] == [1, 1, 2, 14, 16, 100]
+
+
 def test_kmeans_reproducible(spark, feats):
     inputs = ["age", "log_worth", "selfMade"]
     a = fit_segments(feats, inputs, 3, starts=2, seed=42, max_iter=30)
