@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opulens.operators.boosting import BoostSettings, best_round, fit_boosted, partitions_for, predict_probability, predict_value, reject_leakage
-from opulens.operators.lloyd import Run, run_together
+from opulens.operators.lloyd import Run, nearest, run_together
 from opulens.operators.scoring import score_features
 from opulens.operators.segments import best_cluster_count, fit_segments, principal_components, score_cluster_counts
 from opulens.operators.splits import assign_folds, assign_split
@@ -260,3 +260,14 @@ def test_settings_search_stays_in_its_ranges_and_repeats(spark, small_dir):
 
 def test_best_cluster_count():
     assert best_cluster_count([(2, 9.0, 0.3), (3, 5.0, 0.4), (4, 3.0, 0.4), (5, 1.0, None)]) == 3
+
+
+def test_nearest_centroid_is_the_first_of_equally_near_ones():
+    rng = np.random.default_rng(7)
+    points = np.rint(rng.normal(size=(2000, 3)) * 2) / 2
+    columns = np.vstack([points.T, np.ones(len(points))])
+    for k in (1, 2, 7):
+        centers = points[rng.choice(len(points), k)]
+        squares = ((points[:, None] - centers[None]) ** 2).sum(axis=2)
+        assert k == 1 or (np.sort(squares)[:, 0] == np.sort(squares)[:, 1]).any()
+        assert (nearest(columns, centers, (points**2).sum(axis=1).max()) == squares.argmin(axis=1)).all()
