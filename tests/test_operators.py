@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opulens.functions.derive import age_group, probability_band, segment_name, wealth_per_decade
 from opulens.functions.distributions import chi2_sf, f_sf, t_two_sided
-from opulens.functions.text import parse_decimal, parse_flag, strip_ws
+from opulens.functions.text import STRIP_PATTERN, WHITESPACE, parse_decimal, parse_flag, strip_ws
 from opulens.operators import distribution as dist
 from opulens.operators import hypothesis as hyp
 from opulens.operators import inequality as ineq
@@ -41,6 +41,14 @@ def test_flags_and_strip(spark):
     assert [r[0] for r in df.select(strip_ws("s")).collect()] == ["a", "b c", None]
 
 
+def test_strip_agrees_with_the_pattern(spark):
+    assert all(c.isspace() for c in WHITESPACE) and len(WHITESPACE) == sum(chr(i).isspace() for i in range(0x110000))
+    texts = [t for c in WHITESPACE for t in (c, f"{c}{c}é{c}b{c}", f"a{c}\n", f"\u200b{c}")]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select("s", strip_ws("s").alias("got"), F.regexp_replace("s", STRIP_PATTERN, "").alias("pattern")).collect()
+    assert all(r.got == r.pattern == r.s.strip() for r in rows)
+
+
 def test_strip_then_dedupe(spark):
     # Two made-up rows that differ only by edge white space.
     df = spark.createDataFrame(
