@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opulens.operators.boosting import BoostSettings, best_round, fit_boosted, partitions_for, predict_probability, predict_value, reject_leakage
-from opulens.operators.lloyd import Run, nearest, run_together
+from opulens.operators.lloyd import START_SAMPLE, Run, nearest, run_together, starting_sample
 from opulens.operators.scoring import score_features
 from opulens.operators.segments import best_cluster_count, fit_segments, principal_components, score_cluster_counts
 from opulens.operators.splits import assign_folds, assign_split
@@ -150,6 +150,31 @@ def test_runs_together_equal_runs_alone(spark, feats):
     assert together[2][0] > together[3][0] > together[4][0]
 
 
+@pytest.mark.parametrize("different", [60_000, 3])
+def test_starting_sample_has_the_smallest_hashes(spark, different):
+    """Also where a few points are repeated so often that a bound keeps none or most."""
+    points = spark.range(60_000).select((F.col("id") % different).cast("double").alias("a"))
+    content = F.xxhash64(F.lit(42), "a")
+    expected = points.orderBy(content, "a").limit(START_SAMPLE).collect()
+    assert starting_sample(points, 42, 60_000) == expected and len(expected) == START_SAMPLE
+
+
+def test_starting_sample_reads_few_rows_of_a_large_table(spark):
+    """Each task hands its smallest rows to the driver: not a whole sample from each."""
+    points = spark.range(0, 200_000, 1, 20).select(F.col("id").cast("double").alias("a"))
+    below = []
+    plain = type(points).orderBy
+
+    def counted(df, *by):
+        below.append(df.count())
+        return plain(df, *by)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(points), "orderBy", counted)
+        assert len(starting_sample(points, 42, 200_000)) == START_SAMPLE
+    assert max(below) < 3 * START_SAMPLE
+
+
 def test_an_iteration_is_a_task_per_core(spark):
     points = spark.range(200_000).selectExpr("double(id % 1000) AS a", "double(id % 77) AS b")
     spark.sparkContext.setJobGroup("segments", "k-means iterations")
